@@ -37,10 +37,10 @@ def validate(requests: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> Dat
     """
     budget_text = F.col("budget").cast("string")
     label_text = F.lower(strip_ws(budget_text))
-    is_label = label_text.isin(*_band_names(cfg))
-    is_number = ~is_label & budget_text.rlike(_NUMBER)
+    is_label = F.coalesce(label_text.isin(*_band_names(cfg)), F.lit(False))
+    is_number = ~is_label & F.coalesce(budget_text.rlike(_NUMBER), F.lit(False))
     amount = F.when(is_number, strip_ws(budget_text).try_cast("double"))
-    finite = amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf")))
+    finite = F.coalesce(amount.isNotNull() & ~F.isnan(amount) & (F.abs(amount) != F.lit(float("inf"))), F.lit(False))
     rating = F.col("minimum_rating").cast("double")
     top_k = F.coalesce(F.col("top_k").cast("int"), F.lit(cfg.default_top_k))
 
