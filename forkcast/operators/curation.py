@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from forkcast.config import CATALOG_COLUMNS, ID_PREFIX, RAW_ALIASES
 from forkcast.functions.numbers import clamp, digits_number, nan_to_null
-from forkcast.functions.text import clean_locality, clean_text, key_text, split_tags
+from forkcast.functions.text import clean_locality, clean_text, key_text, split_tags, strip_ws
 
 CATALOG_SCHEMA = T.StructType(
     [
@@ -130,10 +130,20 @@ def duplicate_groups(cleaned: DataFrame, keys: Sequence[str] = DEDUPE_KEYS) -> D
     return cleaned.groupBy(*keys).agg(F.min("source_pos").alias("kept_pos"), F.count(F.lit(1)).alias("copies"))
 
 
+def has_text(c: Column) -> Column:
+    """Whether text is non-empty once trimmed; title-casing keeps the length, so this decides emptiness of
+    the cleaned value without computing it."""
+    return F.length(strip_ws(F.coalesce(c, F.lit("")))) > 0
+
+
 def curate(positioned: DataFrame, aliases: Mapping[str, Sequence[str]] = RAW_ALIASES, prefix: str = ID_PREFIX) -> DataFrame:
-    """Raw positioned listings to the catalog with ``source_pos`` and ``locality_key`` kept for later jobs."""
-    cleaned = clean_listings(resolve_aliases(positioned, aliases), prefix)
-    kept = dedupe_keep_first(drop_incomplete(cleaned))
+    """Raw positioned listings to the catalog with ``source_pos`` and ``locality_key`` kept for later jobs.
+
+    Incomplete rows are dropped before the text is cleaned, on the equivalent test of the trimmed raw text.
+    """
+    resolved = resolve_aliases(positioned, aliases)
+    complete = resolved.where(has_text(F.col("name")) & has_text(F.col("location_city")))
+    kept = dedupe_keep_first(clean_listings(complete, prefix))
     return kept.select(*CATALOG_COLUMNS, "source_pos", key_text(F.col("locality")).alias("locality_key"))
 
 

@@ -43,7 +43,10 @@ def best_fuzzy_partner(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataF
     lo, hi = length_band(F.length("_t"), cutoff)
     probes = texts.select("_t", F.explode(F.sequence(lo, hi)).alias("_len"))
     keys = inv.select("locality_key", "first_pos", F.length("locality_key").alias("_len"))
-    pairs = probes.join(keys, "_len").select(
+    # Scoring pairs is Python work: spread the pairs over all cores rather than the few partitions a small
+    # shuffle would be coalesced into.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    pairs = probes.join(keys, "_len").repartition(cores, "_t").select(
         "_t", "locality_key", "first_pos", similarity(F.col("_t"), F.col("locality_key")).alias("_sim")
     )
     return pairs.groupBy("_t").agg(

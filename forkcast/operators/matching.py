@@ -99,6 +99,7 @@ def _strict_cost(cost: Column) -> Column:
 
 def tier_counts(prefs: DataFrame, mc: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
     """Per preference, the number of catalog rows passing each tier's tests (zeros included)."""
+    prefs = spread(prefs)
     priced = mc.where(F.col("cost").isNotNull())
     r_lo, r_hi = relaxed_bounds(cfg)
 
@@ -144,8 +145,19 @@ def _left_on_prefs(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in PREF_COLS])
 
 
+def spread(prefs: DataFrame) -> DataFrame:
+    """Hash-partition preferences over all cores.
+
+    The preference table is small, so Spark keeps it in few partitions and, when the catalog side is
+    broadcast, those few tasks would generate and rank every pair alone.
+    """
+    cores = prefs.sparkSession.sparkContext.defaultParallelism
+    return prefs.repartition(cores, *PREF_COLS)
+
+
 def tier_pairs(prefs: DataFrame, mc: DataFrame, tier: str, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
     """(preference, catalog row) pairs passing one tier's tests."""
+    prefs = spread(prefs)
     rating_ok = _rating_ok(F.col("rating_c"))
     if tier in ("strict", "relaxed_budget"):
         rows = _tag_rows(mc)

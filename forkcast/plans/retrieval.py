@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.config import MatchingConfig
+from forkcast.functions.numbers import round_places
 from forkcast.functions.text import canonicalize_tags
 from forkcast.operators import matching as M
 from forkcast.operators.locality import inventory, resolve_locations
 from forkcast.operators.requests import canonical_cuisine, normalization_confidence, with_budget
+from forkcast.session import cut_lineage
 
 CANDIDATE_FACTS = ("restaurant_id", "name", "locality", "cuisines", "rating", "avg_cost_for_two")
 
@@ -128,8 +130,9 @@ def relaxed_shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingCo
     tier = F.lit(M.NO_CANDIDATES)
     for t in reversed(M.TIERS):
         tier = F.when(F.col(f"n_{t}") > 0, F.lit(t)).otherwise(tier)
-    chosen = counts.select(*M.PREF_COLS, tier.alias("tier"))
-    mc = _match_catalog(catalog, cfg)
+    # One row per distinct preference, read by every tier branch below: computed once.
+    chosen = cut_lineage(counts.select(*M.PREF_COLS, tier.alias("tier")))
+    mc = M.match_catalog(catalog, cfg)
     parts = [
         M.tier_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg).withColumn("tier", F.lit(t))
         for t in M.TIERS
@@ -137,8 +140,13 @@ def relaxed_shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingCo
     pairs = parts[0]
     for p in parts[1:]:
         pairs = pairs.unionByName(p)
-    ranked = M.rank_per_preference(M.scored(pairs, cfg), cfg.max_top_k)
-    answered = _shortlist_rows(M.join_to_requests(rp, ranked), ("tier",))
+    # Rank narrow rows only: the widest tier can pair a preference with much of the catalog.
+    narrow = M.scored(pairs, cfg).select(*M.PREF_COLS, "tier", "restaurant_id", "source_pos", "score")
+    ranked = M.rank_per_preference(narrow, cfg.max_top_k)
+    answered = M.join_to_requests(rp, ranked).select(
+        "request_id", F.col("candidate_rank").cast("int").alias("candidate_rank"), "restaurant_id",
+        round_places(F.col("score"), 4).alias("candidate_score"), "tier",
+    )
     empty = M.join_to_requests(rp, chosen.where(F.col("tier") == M.NO_CANDIDATES), cut=False).select(
         "request_id",
         F.lit(None).cast("int").alias("candidate_rank"),
@@ -146,4 +154,4 @@ def relaxed_shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingCo
         F.lit(None).cast("double").alias("candidate_score"),
         "tier",
     )
-    return answered.select("request_id", "candidate_rank", "restaurant_id", "candidate_score", "tier").unionByName(empty)
+    return answered.unionByName(empty)

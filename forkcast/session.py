@@ -15,11 +15,17 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "forkcast.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "forkcast") -> SparkSession:
-    """A session with the settings these jobs are tuned for (AQE on, UTC, no web UI)."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "forkcast", driver_memory: str = "12g"
+) -> SparkSession:
+    """A session with the settings these jobs are tuned for (AQE on, UTC, no web UI).
+
+    In local mode the driver's heap is the executors' memory too, so it is sized up from the 1g default.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app_name)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -59,6 +65,17 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def cut_lineage(df):
+    """Materialize a DataFrame to the session's checkpoint folder and continue from the stored copy.
+
+    Used for small intermediate tables that several branches of one plan read, so they are computed once.
+    """
+    spark = df.sparkSession
+    if _checkpoint_dir(spark) is None:
+        spark.sparkContext.setCheckpointDir(output_root(spark) + "/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of one job, so runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
