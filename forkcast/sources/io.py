@@ -53,8 +53,10 @@ FEEDBACK_SCHEMA = T.StructType(
     ]
 )
 
-# CSV options that keep free text intact: quotes doubled, no backslash escapes, no trimming, and
-# multi-line values quoted; timestamps with microseconds and an explicit UTC offset.
+# CSV options that keep free text intact: every value quoted with quotes doubled inside, no backslash
+# escapes, no trimming, multi-line values allowed; '' is written as "" and null as the unquoted marker \N,
+# so the two stay apart; timestamps keep microseconds and an explicit UTC offset.
+CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -63,11 +65,11 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "emptyValue": '""',
-    "nullValue": "",
+    "nullValue": CSV_NULL,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
-CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="", nullValue="")
+CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="")
 
 
 def _source_exists(spark: SparkSession, path: str) -> bool:
