@@ -141,78 +141,62 @@ def replies_of_version(model_replies: DataFrame, model_version: str) -> DataFram
     return model_replies.where(F.col("model_version") == F.lit(model_version)).dropDuplicates(["request_id", "model_version"])
 
 
-def _schema(v: Column) -> Column:
-    return F.schema_of_variant(v)
-
-
-def _field(item: Column, name: str) -> Column:
-    return F.try_variant_get(item, f"$.{name}", "variant")
-
-
-def parsed_picks(reply: Column) -> Column:
-    """The reply's recommendations as an array of variants, or null unless the reply is one JSON object
-    (blanks around it allowed) whose recommendations field is an array.
-
-    Wrapping the text in brackets makes trailing text or a second value a parse error.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), reply, F.lit("]")))
-    one_object = (F.try_variant_get(wrapped, "$", "array<variant>").isNotNull()
-                  & (F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1)
-                  & _schema(F.try_variant_get(wrapped, "$[0]", "variant")).startswith("OBJECT"))
+def _one_object_picks(wrapped: Column) -> Column:
+    """From ``[reply]`` parsed as a variant: the recommendations array when the array holds exactly one
+    JSON object whose recommendations field is an array; null otherwise."""
+    outer = F.try_variant_get(wrapped, "$", "array<variant>")
+    one_object = (F.size(outer) == 1) & F.schema_of_variant(F.get(outer, 0)).startswith("OBJECT")
     return F.when(one_object, F.try_variant_get(wrapped, "$[0].recommendations", "array<variant>"))
 
 
-def _pick_id(item: Column) -> Column:
-    return F.when(_schema(_field(item, "restaurant_id")) == F.lit("STRING"), F.try_variant_get(item, "$.restaurant_id", "string"))
-
-
-def _pick_fit(item: Column) -> Column:
-    """fit_score as a whole number: a JSON number without fraction, or integer text; null otherwise."""
-    fit = _field(item, "fit_score")
-    kind = _schema(fit)
+def _pick_fields(item: Column) -> Column:
+    """One pick as a struct of checked fields: the id when it is a JSON string, the explanation when it is
+    a string, the fit score when it is a whole number (a JSON number without fraction, or integer text)."""
+    kind_id = F.schema_of_variant(F.try_variant_get(item, "$.restaurant_id", "variant"))
+    kind_exp = F.schema_of_variant(F.try_variant_get(item, "$.explanation", "variant"))
+    kind_fit = F.schema_of_variant(F.try_variant_get(item, "$.fit_score", "variant"))
     as_double = F.try_variant_get(item, "$.fit_score", "double")
     text = F.try_variant_get(item, "$.fit_score", "string")
-    numeric = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
+    numeric = kind_fit.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
     whole_number = F.when(numeric & (as_double == F.floor(as_double)), as_double)
-    whole_text = F.when((kind == F.lit("STRING")) & text.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$"), strip_ws(text).try_cast("double"))
-    return F.coalesce(whole_number, whole_text)
-
-
-def _pick_explanation(item: Column) -> Column:
-    return F.when(_schema(_field(item, "explanation")) == F.lit("STRING"), F.try_variant_get(item, "$.explanation", "string"))
+    whole_text = F.when((kind_fit == F.lit("STRING")) & text.rlike(r"(?U)^\s*[+-]?[0-9]+\s*$"), strip_ws(text).try_cast("double"))
+    return F.struct(
+        F.schema_of_variant(item).startswith("OBJECT").alias("is_object"),
+        F.when(kind_id == F.lit("STRING"), F.try_variant_get(item, "$.restaurant_id", "string")).alias("restaurant_id"),
+        F.when(kind_exp == F.lit("STRING"), F.try_variant_get(item, "$.explanation", "string")).alias("explanation"),
+        F.coalesce(whole_number, whole_text).alias("fit"),
+    )
 
 
-def _pick_ok(item: Column, cfg: RerankConfig) -> Column:
-    """Shape and bounds of one pick (membership in the shortlist is checked separately)."""
-    fit = _pick_fit(item)
-    explanation = _pick_explanation(item)
+def _pick_ok(p: Column, cfg: RerankConfig) -> Column:
+    """Shape and bounds of one extracted pick (membership in the shortlist is checked separately)."""
     return F.coalesce(
-        _schema(item).startswith("OBJECT")
-        & _pick_id(item).isNotNull()
-        & explanation.isNotNull()
-        & (F.length(explanation) >= cfg.min_explanation_chars)
-        & fit.isNotNull()
-        & (fit >= 0)
-        & (fit <= 100),
+        p["is_object"]
+        & p["restaurant_id"].isNotNull()
+        & (F.length(p["explanation"]) >= cfg.min_explanation_chars)
+        & (p["fit"] >= 0)
+        & (p["fit"] <= 100),
         F.lit(False),
     )
 
 
 def check_replies(replies: DataFrame, arrays: DataFrame, cfg: RerankConfig = RerankConfig()) -> DataFrame:
     """Per reply: ``shape_ok`` (one object, array of well-formed picks), ``valid`` (shape and only shortlist
-    ids), ``picks`` (count when valid) and the parsed ``_picks`` array."""
+    ids), ``picks`` (count when valid) and the extracted ``_picks`` array.
+
+    The text is parsed once, wrapped in brackets so that trailing text or a second value fails to parse,
+    and each pick's fields are extracted once; the checks then read plain struct fields.
+    """
     joined = replies.join(arrays.select("request_id", "candidate_ids"), "request_id")
-    picks = parsed_picks(F.col("reply"))
-    with_picks = joined.select("*", picks.alias("_picks"))
-    shape_ok = F.coalesce(
-        F.col("_picks").isNotNull() & F.forall(F.col("_picks"), lambda x: _pick_ok(x, cfg)), F.lit(False)
+    parsed = joined.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("reply"), F.lit("]"))))
+    raw = parsed.withColumn("_raw_picks", _one_object_picks(F.col("_wrapped"))).drop("_wrapped")
+    picks = raw.withColumn("_picks", F.transform("_raw_picks", _pick_fields)).drop("_raw_picks")
+    shape_ok = F.coalesce(F.col("_picks").isNotNull() & F.forall("_picks", lambda p: _pick_ok(p, cfg)), F.lit(False))
+    known = F.coalesce(
+        F.forall("_picks", lambda p: F.array_contains(F.col("candidate_ids"), p["restaurant_id"])), F.lit(False)
     )
-    known = F.coalesce(F.forall(F.col("_picks"), lambda x: F.array_contains(F.col("candidate_ids"), _pick_id(x))), F.lit(False))
-    return with_picks.select(
-        "*",
-        shape_ok.alias("shape_ok"),
-        (shape_ok & known).alias("valid"),
-    ).withColumn("picks", F.when(F.col("valid"), F.size("_picks").cast("int")))
+    out = picks.withColumn("shape_ok", shape_ok).withColumn("valid", F.col("shape_ok") & known)
+    return out.withColumn("picks", F.when(F.col("valid"), F.size("_picks").cast("int")))
 
 
 def exploded_picks(checked: DataFrame) -> DataFrame:
@@ -222,9 +206,9 @@ def exploded_picks(checked: DataFrame) -> DataFrame:
     ).select(
         "request_id",
         "pick_pos",
-        _pick_id(F.col("_pick")).alias("restaurant_id"),
-        _pick_explanation(F.col("_pick")).alias("explanation"),
-        _pick_fit(F.col("_pick")).cast("int").alias("fit_score"),
+        F.col("_pick.restaurant_id").alias("restaurant_id"),
+        F.col("_pick.explanation").alias("explanation"),
+        F.col("_pick.fit").cast("int").alias("fit_score"),
     )
 
 

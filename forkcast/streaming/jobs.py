@@ -95,17 +95,25 @@ def recommend_stream(
     stream = read_stream(spark, source_dir, schema).dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = validate(batch, matching).persist()
+        session = batch.sparkSession
+
+        def stage(df: DataFrame, name: str) -> DataFrame:
+            # Each intermediate is written to this batch's work folder and read back: later steps plan
+            # over a plain scan, and a replayed batch overwrites its own folders.
+            path = _batch_path(f"{out_dir}/_work/{name}", batch_id)
+            df.write.mode("overwrite").parquet(path)
+            return session.read.parquet(path)
+
+        checked = stage(validate(batch, matching), "validated")
         rejected(checked).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
-        normalized = RET.normalize(accepted(checked), catalog, matching).persist()
-        shortlist = RET.shortlist(normalized, catalog, matching).persist()
-        items = REC.rerank(normalized, shortlist, replies, rerank).items.persist()
+        normalized = stage(RET.normalize(accepted(checked), catalog, matching), "normalized")
+        shortlist = stage(RET.shortlist(normalized, catalog, matching), "shortlist")
+        items = REC.rerank(normalized, shortlist, replies, rerank).items
         items.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/items", batch_id))
+        items = session.read.parquet(_batch_path(f"{out_dir}/items", batch_id))
         REC.responses(normalized, shortlist, items, rerank, data_version).write.mode("overwrite").parquet(
             _batch_path(f"{out_dir}/responses", batch_id)
         )
-        for df in (items, shortlist, normalized, checked):
-            df.unpersist()
 
     return _start(stream, handle, checkpoint_dir, available_now, "recommend_stream")
 
