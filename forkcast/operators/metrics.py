@@ -77,3 +77,39 @@ def acceptance_rate_daily(feedback: DataFrame) -> DataFrame:
         F.col("helpful").cast("bigint").alias("helpful"),
         F.when(F.col("rated") > 0, F.col("helpful") / F.col("rated")).alias("acceptance_rate"),
     )
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating the counters exactly.
+HANDLED_REQUESTS_SQL = """
+    SELECT DISTINCT ON (log_id) *
+    FROM request_log
+    WHERE endpoint = '/recommendations' AND status_code <> 422
+"""
+
+REQUEST_COUNTERS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS total_requests,
+       CAST(count(*) FILTER (WHERE status_code = 200) AS BIGINT) AS successful_requests,
+       CAST(count(*) FILTER (WHERE status_code <> 200) AS BIGINT) AS failed_requests
+FROM ({HANDLED_REQUESTS_SQL}) h
+"""
+
+SUCCESS_RATE_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', logged_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS total_requests,
+       CAST(count(*) FILTER (WHERE status_code = 200) AS BIGINT) AS successful_requests,
+       CAST(count(*) FILTER (WHERE status_code <> 200) AS BIGINT) AS failed_requests,
+       CAST(count(*) FILTER (WHERE status_code = 200) AS DOUBLE) / count(*) AS success_rate
+FROM ({HANDLED_REQUESTS_SQL}) h
+GROUP BY 1
+"""
+
+ACCEPTANCE_RATE_DAILY_SQL = """
+SELECT CAST(timezone('UTC', timestamp_utc) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS submissions,
+       CAST(count(helpful) AS BIGINT) AS rated,
+       CAST(count(*) FILTER (WHERE helpful) AS BIGINT) AS helpful,
+       CASE WHEN count(helpful) > 0
+            THEN CAST(count(*) FILTER (WHERE helpful) AS DOUBLE) / count(helpful) END AS acceptance_rate
+FROM feedback
+GROUP BY 1
+"""

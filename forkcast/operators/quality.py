@@ -150,3 +150,34 @@ def catalog_ready(catalog: DataFrame, min_rows: int = 10, min_localities: int =
     """Scalar: whether the catalog has enough rows and distinct localities to serve."""
     stats = dataset_summary(catalog)
     return stats.select((F.col("restaurant_count") >= min_rows) & (F.col("locality_count") >= min_localities)).scalar()
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the raw-table rates. NaN is
+# recognised by its text form: DuckDB's isnan can fold to false from Parquet statistics.
+RAW_NULL_RATES_SQL = """
+SELECT CAST(count(*) FILTER (WHERE name IS NULL) AS DOUBLE) / count(*) AS null_rate_name,
+       CAST(count(*) FILTER (WHERE listed_in_city IS NULL) AS DOUBLE) / count(*) AS null_rate_location_city,
+       CAST(count(*) FILTER (WHERE cuisines IS NULL) AS DOUBLE) / count(*) AS null_rate_cuisines
+FROM listings_raw
+"""
+
+LOCAL_RANGE_VIOLATION_RATES_SQL = """
+SELECT CAST(count(*) FILTER (WHERE NOT lower(CAST(rating AS VARCHAR)) LIKE '%nan' AND (rating < 0 OR rating > 5)) AS DOUBLE) / count(*)
+           AS invalid_rating_rate,
+       CAST(count(*) FILTER (WHERE avg_cost_for_two < 0) AS DOUBLE) / count(*) AS invalid_cost_rate
+FROM listings_local
+"""
+
+RAW_DUPLICATE_RATE_SQL = """
+WITH keys AS (SELECT DISTINCT name, listed_in_city, location FROM listings_raw)
+SELECT CAST((SELECT count(*) FROM listings_raw) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM keys) AS BIGINT) AS distinct_keys,
+       CAST((SELECT count(*) FROM listings_raw) - (SELECT count(*) FROM keys) AS DOUBLE)
+           / greatest((SELECT count(*) FROM listings_raw), 1) AS duplicate_rate
+"""
+
+LOCAL_CLAMPED_RATINGS_SQL = """
+SELECT restaurant_id,
+       CASE WHEN rating IS NULL OR lower(CAST(rating AS VARCHAR)) LIKE '%nan' THEN NULL ELSE greatest(0.0, least(5.0, rating)) END AS rating
+FROM listings_local
+"""

@@ -122,3 +122,72 @@ def normalization_confidence(synonym_used: Column, location_confidence: Column,
     """Mean of the budget part (always 1.0), the cuisine part and the location confidence, to 2 places."""
     c = F.when(synonym_used, F.lit(cfg.synonym_confidence)).otherwise(F.lit(1.0))
     return round_places((F.lit(1.0) + c + location_confidence) / F.lit(3.0), 2)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for request validation. White
+# space is Python's: Unicode separators plus tab, line feed, vertical tab, form feed, carriage return,
+# the ASCII separators 0x1C-0x1F and next-line.
+_SQL_WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\pZ]"
+
+REQUEST_VALIDATION_SQL = rf"""
+WITH r AS (SELECT DISTINCT ON (request_id) * FROM requests),
+b AS (
+    SELECT *,
+           lower(regexp_replace(budget, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')) AS _label,
+           regexp_matches(budget, '^{_SQL_WS}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{_SQL_WS}*$') AS _numeric,
+           coalesce(top_k, 50) AS _top_k
+    FROM r
+),
+a AS (
+    SELECT *,
+           coalesce(_label IN ('low', 'medium', 'high'), false) AS _is_label,
+           CASE WHEN NOT coalesce(_label IN ('low', 'medium', 'high'), false) AND coalesce(_numeric, false)
+                THEN TRY_CAST(regexp_replace(budget, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS DOUBLE) END AS _amount
+    FROM b
+),
+f AS (
+    SELECT *, coalesce(_amount IS NOT NULL AND isfinite(_amount), false) AS _finite FROM a
+),
+v AS (
+    SELECT request_id,
+           list_filter([
+               CASE WHEN location IS NULL OR length(location) < 2 THEN 'location_short' END,
+               CASE WHEN cuisine IS NULL OR length(cuisine) < 2 THEN 'cuisine_short' END,
+               CASE WHEN minimum_rating IS NULL OR lower(CAST(minimum_rating AS VARCHAR)) LIKE '%nan' OR minimum_rating < 0 OR minimum_rating > 5
+                    THEN 'rating_range' END,
+               CASE WHEN _top_k < 1 OR _top_k > 200 THEN 'top_k_range' END,
+               CASE WHEN _finite AND _amount < 0 THEN 'budget_negative'
+                    WHEN NOT _is_label AND NOT _finite THEN 'budget_invalid' END
+           ], lambda e: e IS NOT NULL) AS errors,
+           CASE WHEN _is_label THEN _label END AS budget_label,
+           CASE WHEN _finite THEN _amount END AS budget_amount,
+           CAST(_top_k AS INTEGER) AS top_k
+    FROM f
+)
+SELECT request_id, len(errors) = 0 AS accepted, errors, budget_label, budget_amount, top_k FROM v
+"""
+
+REJECTION_REASONS_SQL = f"""
+SELECT e AS error, CAST(count(DISTINCT request_id) AS BIGINT) AS requests
+FROM (SELECT request_id, unnest(list_distinct(errors)) AS e FROM ({REQUEST_VALIDATION_SQL}) v)
+GROUP BY e
+"""
+
+BUDGET_BAND_SQL = f"""
+SELECT request_id,
+       coalesce(budget_label,
+                CASE WHEN budget_amount <= 700 THEN 'low' WHEN budget_amount <= 1800 THEN 'medium' ELSE 'high' END)
+           AS band
+FROM ({REQUEST_VALIDATION_SQL}) v
+WHERE accepted
+"""
+
+BUDGET_BOUNDS_SQL = f"""
+SELECT request_id,
+       CAST(CASE budget_label WHEN 'low' THEN 0 WHEN 'medium' THEN 701 WHEN 'high' THEN 1801 ELSE 0 END AS DOUBLE)
+           AS budget_min,
+       CAST(CASE budget_label WHEN 'low' THEN 700 WHEN 'medium' THEN 1800 WHEN 'high' THEN 100000
+                 ELSE budget_amount END AS DOUBLE) AS budget_max
+FROM ({REQUEST_VALIDATION_SQL}) v
+WHERE accepted
+"""
