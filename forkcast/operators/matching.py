@@ -178,6 +178,77 @@ def tier_pairs(prefs: DataFrame, mc: DataFrame, tier: str, cfg: MatchingConfig =
     raise ValueError(f"unknown tier {tier}")
 
 
+def _pool(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
+    """The ``limit`` earliest rows (by source position) of each class of rows sharing ``keys``.
+
+    The limit is a literal, so Spark keeps at most ``limit`` rows per class in each map task before the
+    shuffle, and a class holding a large share of the catalog costs no more than a small one.
+    """
+    w = Window.partitionBy(*keys).orderBy("source_pos")
+    return rows.withColumn("_pool_rank", F.row_number().over(w)).where(F.col("_pool_rank") <= F.lit(limit)).drop("_pool_rank")
+
+
+def _worth_pooling(rows: DataFrame, keys: list[str], limit: int, keep_at_most: float = 0.5) -> bool:
+    """Whether pools over ``keys`` would keep at most ``keep_at_most`` of the rows.
+
+    Both ways give the same ranking; pooling costs a window over the catalog, so it is used only where
+    classes are crowded enough to cut the pairs substantially. One aggregation, two numbers back.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    kept, total = sizes.agg(F.sum(F.least(F.col("_n"), F.lit(limit))), F.sum("_n")).first()
+    return bool(total) and kept <= keep_at_most * total
+
+
+def ranking_pairs(prefs: DataFrame, mc: DataFrame, tier: str, limit: int, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
+    """Pairs of one tier that are enough to rank each preference's best ``limit`` rows exactly.
+
+    For a preference, the score of a row depends only on its cost, its rating and whether it carries the
+    preference's cuisine; ties go to the smaller source position. So among rows of one (cost, rating)
+    class only the ``limit`` earliest can reach the top ``limit`` without the cuisine, and among rows of
+    one (tag, cost, rating) class only the ``limit`` earliest can with it. Pairs are drawn from those
+    pools only: their number is bounded by the distinct price and rating points, not by catalog size.
+    """
+    prefs = spread(prefs)
+    priced = mc.where(F.col("cost").isNotNull())
+    tagged = _tag_rows(priced)
+    plain_keys = {"relaxed_cuisine": ["locality_key", "cost", "rating_c"], "widened_locality": ["cost", "rating_c"]}
+    tag_keys = ["locality_key", "tag", "cost", "rating_c"] if tier != "widened_locality" else ["tag", "cost", "rating_c"]
+    if tier in plain_keys and not _worth_pooling(priced, plain_keys[tier], limit):
+        return tier_pairs(prefs, priced, tier, cfg)
+    if tier in ("strict", "relaxed_budget") and not _worth_pooling(tagged, tag_keys, limit):
+        return tier_pairs(prefs, priced, tier, cfg)
+    if tier in ("strict", "relaxed_budget"):
+        pool = _pool(tagged, tag_keys, limit)
+        if tier == "strict":
+            cost_ok = _strict_cost(pool["cost"])
+        else:
+            lo, hi = relaxed_bounds(cfg)
+            cost_ok = (pool["cost"] >= lo) & (pool["cost"] <= hi)
+        cond = (pool["locality_key"] == prefs["p_locality"]) & (pool["tag"] == prefs["p_cuisine"]) & (
+            pool["rating_c"] >= prefs["p_rating"]
+        ) & cost_ok
+        return prefs.join(pool, cond).drop("tag")
+    if tier == "relaxed_cuisine":
+        plain = _pool(priced, plain_keys[tier], limit)
+        extra = _pool(tagged, tag_keys, limit)
+        extra = extra.join(plain.select("source_pos"), "source_pos", "left_anti")
+        cond = (extra["locality_key"] == prefs["p_locality"]) & (extra["tag"] == prefs["p_cuisine"]) & (
+            extra["rating_c"] >= prefs["p_rating"]
+        ) & _strict_cost(extra["cost"])
+        return tier_pairs(prefs, plain, tier, cfg).unionByName(prefs.join(extra, cond).drop("tag"))
+    if tier == "widened_locality":
+        plain = _pool(priced, plain_keys[tier], limit)
+        extra = _pool(tagged, tag_keys, limit)
+        extra = extra.join(plain.select("source_pos"), "source_pos", "left_anti")
+        bucketed_extra = _bucketed(extra)
+        probes = _bucket_probes(prefs, _bucketed(priced))
+        from_extra = probes.join(
+            bucketed_extra, (probes["bucket"] == bucketed_extra["bucket"]) & (bucketed_extra["tag"] == probes["p_cuisine"])
+        ).where(_rating_ok(F.col("rating_c")) & _strict_cost(F.col("cost"))).drop("bucket", "tag")
+        return tier_pairs(prefs, plain, tier, cfg).unionByName(from_extra)
+    raise ValueError(f"unknown tier {tier}")
+
+
 def score_columns(cfg: MatchingConfig = MatchingConfig()) -> tuple[list[Column], Column]:
     """Score parts and the weighted score of a pair, added in a fixed order so doubles are reproducible."""
     w = cfg.weights

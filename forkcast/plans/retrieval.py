@@ -98,7 +98,7 @@ def scored_pairs(normalized: DataFrame, catalog: DataFrame, tier: str = "strict"
 def shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
     """Each request's best top_k strict matches, ranked by score then source position, rounded after ranking."""
     rp = M.with_preference(normalized)
-    pairs = M.tier_pairs(M.preferences(rp), _match_catalog(catalog, cfg), "strict", cfg)
+    pairs = M.ranking_pairs(M.preferences(rp), _match_catalog(catalog, cfg), "strict", cfg.max_top_k, cfg)
     ranked = M.rank_per_preference(M.scored(pairs, cfg), cfg.max_top_k)
     return _shortlist_rows(M.join_to_requests(rp, ranked))
 
@@ -134,7 +134,7 @@ def relaxed_shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingCo
     chosen = cut_lineage(counts.select(*M.PREF_COLS, tier.alias("tier")))
     mc = M.match_catalog(catalog, cfg)
     parts = [
-        M.tier_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg).withColumn("tier", F.lit(t))
+        M.ranking_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg.max_top_k, cfg).withColumn("tier", F.lit(t))
         for t in M.TIERS
     ]
     pairs = parts[0]
