@@ -1,14 +1,14 @@
 """Locality resolution: match request locations to the catalog's locality inventory.
 
 Exact matches are a plain equi-join on the trimmed lower-case text. Only the distinct texts left over are
-fuzzy-scored, and only against localities whose length lets them reach the similarity cutoff: each text is
-exploded to its admissible partner lengths and equi-joined on length, so no cross join is formed and the
-result is still exact.
+fuzzy-scored, and only against localities that could reach the similarity cutoff: candidates come from an
+equi-join on shared rare characters (prefix filtering) and must have a compatible length, so no cross join
+is formed and the best match above the cutoff is still exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.config import MatchingConfig
@@ -35,18 +35,59 @@ def exact_matches(requests: DataFrame, inv: DataFrame) -> DataFrame:
     )
 
 
+def _char_tokens(df: DataFrame, col: str) -> DataFrame:
+    """One row per character occurrence of ``col``: (text, char, n) for the n-th occurrence of char.
+
+    The multiset of these tokens bounds the LCS of two texts: a common subsequence pairs equal characters,
+    so its length is at most the number of shared tokens.
+    """
+    chars = F.regexp_extract_all(F.col(col), F.lit(r"(?s)(.)"), 1)
+    numbered = F.transform(
+        chars, lambda c, i: F.struct(c.alias("ch"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).alias("n"))
+    )
+    return df.select(col, F.explode(numbered).alias("_tok")).select(col, "_tok.ch", "_tok.n")
+
+
+def _prefix_tokens(tokens: DataFrame, col: str, freq: DataFrame, cutoff: float) -> DataFrame:
+    """Each text's rarest tokens, as many as needed so that two texts able to reach the cutoff share one.
+
+    With f = cutoff / 200 a pair needs at least f * (la + lb) shared tokens, and a partner of a text of
+    length l is at least l * f / (1 - f) long, so every pair of a text needs at least
+    floor(l * f / (1 - f)) shared tokens. Two token sets sharing a tokens have a common token among their
+    first (size - a + 1) tokens in any fixed order (prefix filtering); rarest-first keeps prefixes selective.
+    """
+    f = cutoff / 200.0
+    need = F.floor(F.length(F.col(col)) * F.lit(f / (1.0 - f)))
+    keep = F.length(F.col(col)) - need + F.lit(1)
+    ordered = tokens.join(freq, ["ch", "n"])
+    w = Window.partitionBy(col).orderBy("_freq", "ch", "n")
+    return ordered.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).select(col, "ch", "n")
+
+
 def best_fuzzy_partner(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataFrame:
     """For each distinct text ``_t``: the most similar locality key able to reach the cutoff, ties to first_pos.
 
-    Texts without any length-compatible key get no row.
+    Candidate pairs come from an equi-join on shared prefix tokens and must also have compatible lengths;
+    both tests only drop pairs that cannot reach the cutoff, so the best partner above it is exact. Texts
+    without any possible partner get no row.
     """
+    text_tokens = _char_tokens(texts, "_t")
+    key_tokens = _char_tokens(inv.select("locality_key"), "locality_key")
+    freq = (
+        text_tokens.select("ch", "n").unionByName(key_tokens.select("ch", "n"))
+        .groupBy("ch", "n").agg(F.count(F.lit(1)).alias("_freq"))
+    )
+    t_prefix = _prefix_tokens(text_tokens, "_t", freq, cutoff)
+    k_prefix = _prefix_tokens(key_tokens, "locality_key", freq, cutoff)
+    candidates = t_prefix.join(k_prefix, ["ch", "n"]).select("_t", "locality_key").distinct()
     lo, hi = length_band(F.length("_t"), cutoff)
-    probes = texts.select("_t", F.explode(F.sequence(lo, hi)).alias("_len"))
-    keys = inv.select("locality_key", "first_pos", F.length("locality_key").alias("_len"))
+    keyed = candidates.join(inv, "locality_key").where(
+        (F.length("locality_key") >= lo) & (F.length("locality_key") <= hi)
+    )
     # Scoring pairs is Python work: spread the pairs over all cores rather than the few partitions a small
     # shuffle would be coalesced into.
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    pairs = probes.join(keys, "_len").repartition(cores, "_t").select(
+    pairs = keyed.repartition(cores, "_t").select(
         "_t", "locality_key", "first_pos", similarity(F.col("_t"), F.col("locality_key")).alias("_sim")
     )
     return pairs.groupBy("_t").agg(
