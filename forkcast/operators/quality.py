@@ -115,6 +115,29 @@ def catalog_record_errors(catalog: DataFrame) -> DataFrame:
     return catalog.select("restaurant_id", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
 
 
+def candidate_record_errors(shortlist: DataFrame) -> DataFrame:
+    """Rule codes broken by each shortlist row: a negative score, empty id or name; nulls break no rule."""
+    checks = [
+        F.when(F.col("candidate_score") < 0, F.lit("score_negative")),
+        F.when(F.col("restaurant_id") == "", F.lit("id_empty")),
+        F.when(F.col("name") == "", F.lit("name_empty")),
+    ]
+    errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
+    return shortlist.select("request_id", "candidate_rank", "restaurant_id", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
+
+
+def item_record_errors(items: DataFrame) -> DataFrame:
+    """Rule codes broken by each response item: fit outside 0..100, empty name, cuisine or explanation."""
+    checks = [
+        F.when((F.col("fit_score") < 0) | (F.col("fit_score") > 100), F.lit("fit_range")),
+        F.when(F.col("restaurant_name") == "", F.lit("name_empty")),
+        F.when(F.col("cuisine") == "", F.lit("cuisine_empty")),
+        F.when(F.col("explanation") == "", F.lit("explanation_empty")),
+    ]
+    errors = F.filter(F.array(*checks), lambda e: e.isNotNull())
+    return items.select("request_id", "item_rank", "restaurant_id", (F.size(errors) == 0).alias("valid"), errors.alias("errors"))
+
+
 def rule_counts(errors: DataFrame, code_col: str = "rule", count_col: str = "rows", key: str | None = None) -> DataFrame:
     """Per rule code that occurs: rows (or distinct keys) whose errors contain it."""
     codes = errors.select(*([key] if key else []), F.explode(F.array_distinct("errors")).alias(code_col))

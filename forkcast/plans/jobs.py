@@ -281,6 +281,17 @@ def record_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.rule_counts(Q.catalog_record_errors(raw_catalog(spark, data_dir, "record_rule_counts")))
 
 
+def validate_candidate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shortlist rows of the scraped-layout retrieval checked against the candidate record rules."""
+    return Q.candidate_record_errors(_raw_shortlist(spark, data_dir, "validate_candidate_records"))
+
+
+def validate_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final recommendation items checked against the response item rules."""
+    _, _, stages = _rerank_run(spark, data_dir, "validate_item_records")
+    return Q.item_record_errors(stages.items)
+
+
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.dataset_summary(raw_catalog(spark, data_dir, "dataset_summary"))
 

@@ -156,3 +156,19 @@ def test_rerank_job_against_model(spark, data_root, name):
     for r in jobs.rerank_with_fallback(spark, folder).orderBy("request_id", "item_rank").collect():
         got.setdefault(r.request_id, []).append((r.restaurant_id, r.origin, r.llm_used))
     assert got == want
+
+
+def test_item_and_candidate_rules(spark):
+    from forkcast.operators import quality as Q
+
+    items = spark.createDataFrame(
+        [(1, 1, "a", "Spot", "Thai", "why", 50), (1, 2, "b", "", "", "", 101), (1, 3, "c", "X", "Y", "Z", None)],
+        "request_id long, item_rank int, restaurant_id string, restaurant_name string, cuisine string, "
+        "explanation string, fit_score int",
+    )
+    got = {r.item_rank: (r.valid, r.errors) for r in Q.item_record_errors(items).collect()}
+    assert got == {1: (True, []), 2: (False, ["fit_range", "name_empty", "cuisine_empty", "explanation_empty"]), 3: (True, [])}
+    short = spark.createDataFrame([(1, 1, "a", "Spot", 0.5), (1, 2, "", "", -0.1)],
+                                  "request_id long, candidate_rank int, restaurant_id string, name string, candidate_score double")
+    got = {r.candidate_rank: r.errors for r in Q.candidate_record_errors(short).collect()}
+    assert got == {1: [], 2: ["score_negative", "id_empty", "name_empty"]}
