@@ -99,7 +99,3 @@ def decode_tag_array(c: Column) -> Column:
     """Tags already stored as an array: trim and lower-case each element, keep blanks."""
     return F.coalesce(F.transform(c, lambda x: F.lower(strip_ws(x))), F.array().cast("array<string>"))
 
-
-def venue_key(name: Column, locality: Column) -> Column:
-    """A venue is its trimmed lower-case name and locality ('' when null)."""
-    return F.struct(key_text(name).alias("venue_name"), key_text(F.coalesce(locality, F.lit(""))).alias("venue_locality"))

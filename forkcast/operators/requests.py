@@ -16,9 +16,6 @@ from forkcast.functions.text import canonical_tag, key_text, strip_ws
 # A finite decimal number with optional sign, fraction and exponent; blanks around it are allowed.
 _NUMBER = r"(?U)^[\s\x1c-\x1f]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\s\x1c-\x1f]*$"
 
-REQUEST_FIELDS = ("location", "budget", "cuisine", "minimum_rating", "additional_preferences", "top_k")
-
-
 def distinct_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id; client resends are exact copies, so any copy represents the request."""
     return requests.dropDuplicates(["request_id"])

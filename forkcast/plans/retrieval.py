@@ -16,9 +16,6 @@ from forkcast.operators.locality import inventory, resolve_locations
 from forkcast.operators.requests import canonical_cuisine, normalization_confidence, with_budget
 from forkcast.session import cut_lineage
 
-CANDIDATE_FACTS = ("restaurant_id", "name", "locality", "cuisines", "rating", "avg_cost_for_two")
-
-
 def normalize(accepted_requests: DataFrame, catalog: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
     """Accepted requests with resolved locality, canonical cuisine, band, bounds and confidences."""
     loc = resolve_locations(accepted_requests, inventory(catalog), cfg)

@@ -15,17 +15,6 @@ from pyspark.sql import types as T
 
 from forkcast.operators.curation import CATALOG_SCHEMA
 
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("dataset_id", T.StringType()),
-        T.StructField("split", T.StringType()),
-        T.StructField("downloaded_at_utc", T.TimestampType()),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("columns", T.ArrayType(T.StringType())),
-        T.StructField("source_mode", T.StringType()),
-    ]
-)
-
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
