@@ -1,4 +1,4 @@
-"""Column expressions for text: trimming, title case, tag lists and venue keys.
+"""Column expressions for text: trimming, title case, comparison keys and tag lists.
 
 All helpers build JVM-side expressions, so they stay inside whole-stage code generation.
 """
