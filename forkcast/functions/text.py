@@ -45,12 +45,6 @@ def key_text(c: Column) -> Column:
     return F.lower(strip_ws(c))
 
 
-def locality_key(c: Column) -> Column:
-    """Trimmed lower-case locality; null for null, '' and blank-only values."""
-    k = key_text(c)
-    return F.when(k != F.lit(""), k)
-
-
 def split_tags(c: Column) -> Column:
     """Comma text to lower-case tags: trim each part, drop empty parts, keep order and repeats; null -> []."""
     parts = F.split(F.lower(F.coalesce(c, F.lit(""))), ",")

@@ -43,6 +43,10 @@ def with_source_pos(spark: SparkSession, paths: Sequence[str], pos_col: str = "s
             )
         )
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    if n_files == 1:
+        # One file: the position is the row index, no offsets to count.
+        single = combined.withColumn(pos_col, F.col("_row").cast("bigint")).drop("_input", "_file", "_row")
+        return spread_small_input(spark, single, n_splits)
     counts = combined.groupBy("_input", "_file").agg(F.count(F.lit(1)).alias("_n"))
     # One row per input file: a global running sum over this small table is cheap.
     before = Window.orderBy("_input", "_file").rowsBetween(Window.unboundedPreceding, -1)

@@ -193,3 +193,17 @@ def test_plan_shapes(spark, sf0001):
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, tier
     curation_plan = _plan(C.curate(with_source_pos(spark, [table_path(sf0001, "listings_raw")])))
     assert "Python" not in curation_plan and "ArrowEval" not in curation_plan
+
+
+def test_positions_run_over_files_in_path_order(spark, sf0001):
+    base = _fresh()
+    source = spark.read.parquet(table_path(sf0001, "requests"))
+    ordered = with_source_pos(spark, [table_path(sf0001, "requests")]).orderBy("source_pos")
+    rows = ordered.collect()
+    first, second = rows[:20], rows[20:]
+    cols = source.columns
+    spark.createDataFrame([tuple(r[c] for c in cols) for r in second], source.schema).coalesce(1).write.parquet(f"{base}/b")
+    spark.createDataFrame([tuple(r[c] for c in cols) for r in first], source.schema).coalesce(1).write.parquet(f"{base}/a")
+    both = with_source_pos(spark, [f"{base}/a", f"{base}/b"]).orderBy("source_pos").collect()
+    assert [r.source_pos for r in both] == list(range(len(rows)))
+    assert [r.request_id for r in both] == [r.request_id for r in rows]
