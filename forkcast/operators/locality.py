@@ -2,8 +2,8 @@
 
 Exact matches are a plain equi-join on the trimmed lower-case text. Only the distinct texts left over are
 fuzzy-scored, and only against localities that could reach the similarity cutoff: candidates come from an
-equi-join on shared rare characters (prefix filtering) and must have a compatible length, so no cross join
-is formed and the best match above the cutoff is still exact.
+equi-join on admissible lengths and, when they are many, must also share a rare character (prefix
+filtering), so no cross join is formed and the best match above the cutoff is still exact.
 """
 
 from __future__ import annotations
@@ -64,13 +64,12 @@ def _prefix_tokens(tokens: DataFrame, col: str, freq: DataFrame, cutoff: float)
     return ordered.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).select(col, "ch", "n")
 
 
-def best_fuzzy_partner(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataFrame:
-    """For each distinct text ``_t``: the most similar locality key able to reach the cutoff, ties to first_pos.
+# Above this many length-compatible pairs, pairs are further pruned by prefix filtering before scoring.
+PREFIX_FILTER_MIN_PAIRS = 2_000_000
 
-    Candidate pairs come from an equi-join on shared prefix tokens and must also have compatible lengths;
-    both tests only drop pairs that cannot reach the cutoff, so the best partner above it is exact. Texts
-    without any possible partner get no row.
-    """
+
+def _prefix_candidates(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataFrame:
+    """(text, key) pairs sharing a token among their rarest-first prefixes."""
     text_tokens = _char_tokens(texts, "_t")
     key_tokens = _char_tokens(inv.select("locality_key"), "locality_key")
     freq = (
@@ -79,15 +78,27 @@ def best_fuzzy_partner(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataF
     )
     t_prefix = _prefix_tokens(text_tokens, "_t", freq, cutoff)
     k_prefix = _prefix_tokens(key_tokens, "locality_key", freq, cutoff)
-    candidates = t_prefix.join(k_prefix, ["ch", "n"]).select("_t", "locality_key").distinct()
+    return t_prefix.join(k_prefix, ["ch", "n"]).select("_t", "locality_key").distinct()
+
+
+def best_fuzzy_partner(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataFrame:
+    """For each distinct text ``_t``: the most similar locality key able to reach the cutoff, ties to first_pos.
+
+    Candidate pairs must have compatible lengths (an equi-join on admissible partner lengths). When there
+    are many, they must also share a token among their rarest-first prefixes. Both tests only drop pairs
+    that cannot reach the cutoff, so the best partner above it is exact. Texts without any possible
+    partner get no row.
+    """
     lo, hi = length_band(F.length("_t"), cutoff)
-    keyed = candidates.join(inv, "locality_key").where(
-        (F.length("locality_key") >= lo) & (F.length("locality_key") <= hi)
-    )
+    probes = texts.select("_t", F.explode(F.sequence(lo, hi)).alias("_len"))
+    keys = inv.select("locality_key", "first_pos", F.length("locality_key").alias("_len"))
+    band = probes.join(keys, "_len").drop("_len")
+    if band.count() > PREFIX_FILTER_MIN_PAIRS:
+        band = band.join(_prefix_candidates(texts, inv, cutoff), ["_t", "locality_key"], "left_semi")
     # Scoring pairs is Python work: spread the pairs over all cores rather than the few partitions a small
     # shuffle would be coalesced into.
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    pairs = keyed.repartition(cores, "_t").select(
+    pairs = band.repartition(cores, "_t").select(
         "_t", "locality_key", "first_pos", similarity(F.col("_t"), F.col("locality_key")).alias("_sim")
     )
     return pairs.groupBy("_t").agg(

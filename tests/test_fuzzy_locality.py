@@ -49,3 +49,14 @@ def test_empty_inventory(spark):
     reqs = spark.createDataFrame([(1, " Old Town ")], "request_id long, location string")
     got = fuzzy_matches(reqs, inv, MatchingConfig()).collect()
     assert [(r.locality, r.confidence) for r in got] == [("Old Town", 0.0)]
+
+
+def test_prefix_filtered_path_equals_all_pairs(spark, monkeypatch):
+    from forkcast.operators import locality
+
+    monkeypatch.setattr(locality, "PREFIX_FILTER_MIN_PAIRS", 0)
+    rnd = random.Random(5)
+    alphabet = "abcdefgh ij"
+    keys = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12))).strip() or "k" for _ in range(50)})
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(150)] + ["aybyc"]
+    assert _run(spark, keys + ["axbxc"], texts) == _expected(keys + ["axbxc"], texts)
