@@ -199,7 +199,14 @@ def _worth_pooling(rows: DataFrame, keys: list[str], limit: int, keep_at_most: f
     return bool(total) and kept <= keep_at_most * total
 
 
-def ranking_pairs(prefs: DataFrame, mc: DataFrame, tier: str, limit: int, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
+def ranking_pairs(
+    prefs: DataFrame,
+    mc: DataFrame,
+    tier: str,
+    limit: int,
+    cfg: MatchingConfig = MatchingConfig(),
+    decisions: dict | None = None,
+) -> DataFrame:
     """Pairs of one tier that are enough to rank each preference's best ``limit`` rows exactly.
 
     For a preference, the score of a row depends only on its cost, its rating and whether it carries the
@@ -207,15 +214,24 @@ def ranking_pairs(prefs: DataFrame, mc: DataFrame, tier: str, limit: int, cfg: M
     class only the ``limit`` earliest can reach the top ``limit`` without the cuisine, and among rows of
     one (tag, cost, rating) class only the ``limit`` earliest can with it. Pairs are drawn from those
     pools only: their number is bounded by the distinct price and rating points, not by catalog size.
+    ``decisions`` carries the pooling decisions between calls over the same catalog.
     """
     prefs = spread(prefs)
     priced = mc.where(F.col("cost").isNotNull())
     tagged = _tag_rows(priced)
     plain_keys = {"relaxed_cuisine": ["locality_key", "cost", "rating_c"], "widened_locality": ["cost", "rating_c"]}
     tag_keys = ["locality_key", "tag", "cost", "rating_c"] if tier != "widened_locality" else ["tag", "cost", "rating_c"]
-    if tier in plain_keys and not _worth_pooling(priced, plain_keys[tier], limit):
+    decisions = {} if decisions is None else decisions
+
+    def worth(rows: DataFrame, keys: list[str]) -> bool:
+        # Tiers over the same catalog share their decisions through ``decisions``.
+        if tuple(keys) not in decisions:
+            decisions[tuple(keys)] = _worth_pooling(rows, keys, limit)
+        return decisions[tuple(keys)]
+
+    if tier in plain_keys and not worth(priced, plain_keys[tier]):
         return tier_pairs(prefs, priced, tier, cfg)
-    if tier in ("strict", "relaxed_budget") and not _worth_pooling(tagged, tag_keys, limit):
+    if tier in ("strict", "relaxed_budget") and not worth(tagged, tag_keys):
         return tier_pairs(prefs, priced, tier, cfg)
     if tier in ("strict", "relaxed_budget"):
         pool = _pool(tagged, tag_keys, limit)

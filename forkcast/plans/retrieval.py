@@ -130,8 +130,10 @@ def relaxed_shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingCo
     # One row per distinct preference, read by every tier branch below: computed once.
     chosen = cut_lineage(counts.select(*M.PREF_COLS, tier.alias("tier")))
     mc = M.match_catalog(catalog, cfg)
+    decisions: dict = {}
     parts = [
-        M.ranking_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg.max_top_k, cfg).withColumn("tier", F.lit(t))
+        M.ranking_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg.max_top_k, cfg, decisions)
+        .withColumn("tier", F.lit(t))
         for t in M.TIERS
     ]
     pairs = parts[0]
