@@ -9,6 +9,11 @@ Delivery guarantees come from two pieces:
 
 Ranking windows are not allowed on streaming DataFrames, so recommendation runs the batch plan on each
 micro-batch inside ``foreachBatch``.
+
+De-duplication state holds one key per distinct request or log id. Late rows must still count, so no
+watermark can drop that state; for long-running streams use the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass`` set to
+``org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider``), which keeps it on disk.
 """
 
 from __future__ import annotations
