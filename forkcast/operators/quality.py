@@ -175,6 +175,12 @@ def catalog_ready(catalog: DataFrame, min_rows: int = 10, min_localities: int =
     return stats.select((F.col("restaurant_count") >= min_rows) & (F.col("locality_count") >= min_localities)).scalar()
 
 
+def catalog_or_seed(catalog: DataFrame, seed: DataFrame, min_rows: int = 10, min_localities: int = 5) -> DataFrame:
+    """All catalog rows when the catalog is ready to serve, else all seed rows; nothing is overwritten."""
+    ready = catalog_ready(catalog, min_rows, min_localities)
+    return catalog.where(ready).unionByName(seed.where(~ready))
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) for the raw-table rates. NaN is
 # recognised by its text form: DuckDB's isnan can fold to false from Parquet statistics.
 RAW_NULL_RATES_SQL = """

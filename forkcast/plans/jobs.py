@@ -202,8 +202,7 @@ def catalog_or_seed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated catalog when it has 10+ rows and 5+ distinct localities, else the seed catalog."""
     catalog = C.catalog_view(raw_catalog(spark, data_dir, "catalog_or_seed"))
     seed = read_table(spark, data_dir, "seed_catalog").select(*CATALOG_COLUMNS)
-    ready = Q.catalog_ready(catalog)
-    return catalog.where(ready).unionByName(seed.where(~ready))
+    return Q.catalog_or_seed(catalog, seed)
 
 
 def ingest_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,3 +207,25 @@ def test_positions_run_over_files_in_path_order(spark, sf0001):
     both = with_source_pos(spark, [f"{base}/a", f"{base}/b"]).orderBy("source_pos").collect()
     assert [r.source_pos for r in both] == list(range(len(rows)))
     assert [r.request_id for r in both] == [r.request_id for r in rows]
+
+
+def _catalog_rows(spark, localities):
+    rows = [(f"id{i}", f"Venue {i}", "Avon", loc, ["thai"], 500.0, 4.0) for i, loc in enumerate(localities)]
+    return spark.createDataFrame(rows, "restaurant_id string, name string, location_city string, locality string, "
+                                       "cuisines array<string>, avg_cost_for_two double, rating double")
+
+
+@pytest.mark.parametrize("localities,ready", [
+    (["A", "B", "C", "D", "E", "A", "B", "C", "D", "E"], True),
+    (["A", "B", "C", "D", "E", "A", "B", "C", "D"], False),
+    (["A", " a", "a ", "B", "C", "D", None, "", "  ", "b"], True),
+    (["A", "A ", " A", "B", "C", "D", None, "", "  ", "B"], False),
+])
+def test_catalog_or_seed_threshold(spark, localities, ready):
+    from forkcast.operators import quality as Q
+
+    catalog = _catalog_rows(spark, localities)
+    seed = _catalog_rows(spark, ["S1", "S2"]).withColumn("restaurant_id", F.concat(F.lit("seed-"), "restaurant_id"))
+    got = Q.catalog_or_seed(catalog, seed)
+    expected = catalog if ready else seed
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
