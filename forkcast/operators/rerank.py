@@ -199,6 +199,24 @@ def check_replies(replies: DataFrame, arrays: DataFrame, cfg: RerankConfig = Rer
     return out.withColumn("picks", F.when(F.col("valid"), F.size("_picks").cast("int")))
 
 
+def reply_failures(replies: DataFrame, arrays: DataFrame, cfg: RerankConfig = RerankConfig()) -> DataFrame:
+    """Per invalid reply, the first rule it breaks: no_reply, not_one_json_object, no_recommendations_array,
+    bad_pick (a pick that is not an object, or lacks a string id, an explanation of enough characters or a
+    whole fit score in 0..100) or unknown_id (a pick outside the shortlist)."""
+    checked = check_replies(replies, arrays, cfg)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col("reply"), F.lit("]")))
+    outer = F.try_variant_get(wrapped, "$", "array<variant>")
+    one_object = F.coalesce((F.size(outer) == 1) & F.schema_of_variant(F.get(outer, 0)).startswith("OBJECT"), F.lit(False))
+    reason = (
+        F.when(F.col("reply").isNull(), F.lit("no_reply"))
+        .when(~one_object, F.lit("not_one_json_object"))
+        .when(F.col("_picks").isNull(), F.lit("no_recommendations_array"))
+        .when(~F.col("shape_ok"), F.lit("bad_pick"))
+        .otherwise(F.lit("unknown_id"))
+    )
+    return checked.where(~F.col("valid")).select("request_id", reason.alias("reason"))
+
+
 def exploded_picks(checked: DataFrame) -> DataFrame:
     """One row per pick of well-formed replies: position (0-based), id, explanation and fit."""
     return checked.where(F.col("shape_ok")).select(

@@ -569,6 +569,15 @@ def reply_validity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reply_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid replies to model-routed requests, counted by the first rule they break."""
+    normalized, shortlist, stages = _rerank_run(spark, data_dir, "reply_failure_reasons")
+    routed = stages.routes.where(F.col("route") == R.ROUTE_MODEL).select("request_id")
+    replies = R.replies_of_version(read_table(spark, data_dir, "model_replies"), RERANK.model_version)
+    failures = R.reply_failures(replies.join(routed, "request_id", "left_semi"), stages.arrays, RERANK)
+    return failures.groupBy("reason").agg(F.count(F.lit(1)).cast("bigint").alias("replies"))
+
+
 def picks_outside_shortlist_count(spark: SparkSession, data_dir: str) -> DataFrame:
     _, shortlist, stages = _rerank_run(spark, data_dir, "picks_outside_shortlist_count")
     unknown = R.unknown_pick_ids(stages.checked, shortlist)

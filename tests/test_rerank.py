@@ -172,3 +172,14 @@ def test_item_and_candidate_rules(spark):
                                   "request_id long, candidate_rank int, restaurant_id string, name string, candidate_score double")
     got = {r.candidate_rank: r.errors for r in Q.candidate_record_errors(short).collect()}
     assert got == {1: [], 2: ["score_negative", "id_empty", "name_empty"]}
+
+
+def test_reply_failure_reasons(spark):
+    replies = spark.createDataFrame([(i, "v", r, None) for i, r, _ in REPLIES], "request_id long, model_version string, reply string, error string")
+    arrays = spark.createDataFrame([(i, IDS) for i, _, _ in REPLIES], "request_id long, candidate_ids array<string>")
+    got = {r.request_id: r.reason for r in R.reply_failures(replies, arrays).collect()}
+    assert got == {
+        5: "not_one_json_object", 6: "not_one_json_object", 7: "bad_pick", 8: "bad_pick", 9: "bad_pick",
+        10: "bad_pick", 11: "unknown_id", 12: "no_reply", 13: "not_one_json_object", 14: "not_one_json_object",
+        15: "no_recommendations_array", 16: "bad_pick", 17: "bad_pick",
+    }
