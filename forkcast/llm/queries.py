@@ -9,11 +9,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from forkcast.llm import bpe, quality, simhash
+from forkcast.llm import bpe, contamination, passages, quality, simhash, toxicity
 from forkcast.sources.tables import read_table
 
 WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -33,3 +35,30 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of every document, and digests of its token ids and of the text decoded from them."""
     return bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_BPE))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a test item of ``benchmark`` (item_id, text)."""
+    return contamination.contaminated_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from ``labels`` (doc_id, toxic) of four fifths of the documents.
+
+    The other fifth is marked ``held_out``, so that the scores can be judged on documents never learnt from.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )

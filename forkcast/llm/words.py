@@ -17,6 +17,7 @@ BATCH_BYTES = 8 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_SPACE_OR_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _hash_tables(fold_case: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,15 +59,17 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Words:
-    """The words of a column of texts; ``fold_case`` says whether A-Z hash like a-z.
+    """The words of a column of texts.
+
+    ``fold_case`` makes A-Z hash like a-z; ``split_at_signs`` also ends words at ASCII signs and control characters.
 
     ``hashes``: one per word, all texts in a row. ``first``: index of each text's first word, and the total.
     ``starts``, ``ends``: byte positions of each word within the concatenated texts. ``offsets``: of the texts.
     """
 
-    def __init__(self, texts: pa.Array, fold_case: bool = True):
+    def __init__(self, texts: pa.Array, fold_case: bool = True, split_at_signs: bool = False):
         data, self.offsets = text_bytes(texts)
-        space = _SPACE[data]
+        space = (_SPACE_OR_SIGN if split_at_signs else _SPACE)[data]
         begins, ends = ~space, ~space
         begins[1:] &= space[:-1]
         ends[:-1] &= space[1:]
