@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm import bpe, contamination, passages, quality, simhash, toxicity
+from forkcast.llm import bpe, contamination, language_model, passages, quality, simhash, token_files, toxicity
+from forkcast.session import run_dir
 from forkcast.sources.tables import read_table
 
 WORD_BPE = "word_bpe_49k.json"
@@ -62,3 +63,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document under a model learnt from four fifths of them; the rest is ``held_out``."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.totals.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's token ids, read back by key from the files written."""
+    folder = run_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_BPE), folder)
+    return token_files.read_documents(token_files.stored_keys(spark, folder), folder).select(
+        F.nullif("doc_id", F.lit(token_files.NULL_ID)).alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
