@@ -137,20 +137,19 @@ def repeated_passages(
     windows = texts.mapInArrow(
         _window_batches(shingle_words, length), "value long, doc_id long, at int, before int, after int"
     )
-    firsts = (
-        windows.groupBy("value").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
-    )
-    shared = cut_lineage(windows.join(firsts.drop("last"), "value"))
-    at_source = (
-        shared.where("doc_id = source")
-        .groupBy("value")
-        .agg(F.min(F.struct("at", "before", "after")).alias("there"))
+    # Stored, so that the join below reads both sides by value alone and Spark can split frequent values.
+    firsts = cut_lineage(
+        windows.groupBy("value")
+        .agg(F.min(F.struct("doc_id", "at", "before", "after")).alias("there"), F.max("doc_id").alias("last"))
+        .where("there.doc_id < last")
+        .select("value", "there")
     )
     aligned = (
-        shared.where("doc_id > source")
-        .join(at_source, "value")
+        windows.join(firsts, "value")
+        .where("doc_id > there.doc_id")
         .select(
-            "doc_id", "source",
+            "doc_id",
+            F.col("there.doc_id").alias("source"),
             (F.col("at") - F.col("there.at")).alias("shift"),
             (F.col("at") - F.least("before", "there.before")).alias("begin"),
             (F.col("at") + F.least("after", "there.after")).alias("end"),
