@@ -14,6 +14,9 @@ A key is a ``doc_id`` and a number ``copy``: 0, and for further rows of the same
 
 from __future__ import annotations
 
+import json
+import os
+import re
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -26,7 +29,7 @@ from tokenizers import Tokenizer
 
 from forkcast.llm import files
 from forkcast.llm.bpe import WordEncoder, encode_column, read_vocabulary
-from forkcast.llm.words import mix
+from forkcast.llm.words import mix, ragged
 
 END_ID = 1
 # Key of rows without a doc_id.
@@ -34,6 +37,9 @@ NULL_ID = -(2**63)
 # Size from which a new file of ids begins, and keys per index file.
 FILE_BYTES = 256 << 20
 INDEX_KEYS = 1 << 20
+# Letters that stay single letters in lower case.
+LETTERS = re.compile("[A-Za-z\u00df-\u00f6\u00f8-\u00ff]+")
+LINE_WORDS = 1000
 
 SLOTS = "doc_id long, copy long, file int, start long, n_tokens long"
 
@@ -83,15 +89,39 @@ def fingerprints(doc_id: np.ndarray, copy: np.ndarray) -> np.ndarray:
 
 
 def library_encoder(vocabulary: str) -> WordEncoder:
-    """Encodes words by the ``tokenizers`` library."""
+    """Encodes words by the ``tokenizers`` library, on one thread: Spark's tasks keep all cores busy already.
+
+    Words of Latin letters go in long lines, which is twice as fast as one by one. If each of them gives one
+    token that ends a word, these tokens tell the words apart.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+    ends = np.zeros(tokenizer.get_vocab_size(), bool)
+    if suffix:
+        ends[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
 
-    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
+    def one_by_one(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), np.array(list(map(len, ids)), np.int64)
 
+    def in_lines(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lines = [" ".join(words[at : at + LINE_WORDS]) for at in range(0, len(words), LINE_WORDS)]
+        ids, _ = one_by_one(lines)
+        last = np.flatnonzero(ends[ids])
+        return (ids, np.diff(last, prepend=-1)) if len(last) == len(words) else one_by_one(words)
+
+    def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [w.decode() for w in words]
+        plain = np.fromiter((LETTERS.fullmatch(t) is not None for t in texts), bool, len(texts))
+        ids, counts = in_lines([t for t, p in zip(texts, plain) if p])
+        more_ids, more_counts = one_by_one([t for t, p in zip(texts, plain) if not p])
+        ids, counts = np.concatenate([ids, more_ids]), np.concatenate([counts, more_counts])
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]))
+        return ids[ragged((np.cumsum(counts) - counts)[order], counts[order])], counts[order]
+
     return encode
 
 
@@ -141,10 +171,12 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str) -> Non
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     keyed = docs.select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id"), "text")
-    encoded = encode_column(keyed, lambda: library_encoder(vocabulary.value))
+    # Texts are sorted before they are encoded: to find the ranges, Spark reads its input twice.
+    ordered = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    encoded = encode_column(ordered, lambda: library_encoder(vocabulary.value))
     end = F.unhex(F.lit(np.array([END_ID], "<u4").tobytes().hex()))
-    ordered = encoded.select("doc_id", F.concat("ids", end).alias("ids")).repartitionByRange("doc_id")
-    ordered.sortWithinPartitions("doc_id", "ids").mapInArrow(_write_ids(folder), SLOTS).write.parquet(f"{folder}/keys")
+    ended = encoded.select("doc_id", F.concat("ids", end).alias("ids"))
+    ended.mapInArrow(_write_ids(folder), SLOTS).write.parquet(f"{folder}/keys")
     slots_table = spark.read.parquet(f"{folder}/keys")
     # One row for each file of ids.
     sizes = sorted(slots_table.groupBy("file").agg(F.sum("n_tokens"), F.count("*")).collect())
