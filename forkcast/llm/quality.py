@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from forkcast.session import cut_lineage
 
@@ -74,7 +75,7 @@ def traits(text: str) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(", ".join(f"{name} long" for name in TRAITS))
+@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in TRAITS]))
 def text_traits(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([traits(t or "") for t in texts], columns=TRAITS)
 
