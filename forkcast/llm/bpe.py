@@ -26,6 +26,8 @@ from forkcast.llm.words import Words, ragged, slices_by_bytes, text_bytes
 NO_RANK = np.iinfo(np.int64).max
 # Upper bound on the distinct words that a task keeps encoded.
 KEPT_WORDS = 1_000_000
+# Text whose new words are encoded at once; merging takes some hundred bytes of memory for each of theirs.
+ENCODED_BYTES = 4 << 20
 
 # Printable Latin letters, digits and signs. They have no combining forms and the same classes in all Unicode versions.
 COMMON = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
@@ -208,7 +210,7 @@ def encode_column(docs: DataFrame, make_encoder: Callable[[], WordEncoder]) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(make_encoder())
         for batch in batches:
-            for part in slices_by_bytes(batch, "text"):
+            for part in slices_by_bytes(batch, "text", ENCODED_BYTES):
                 ids, first = encoder(part.column("text"))
                 data = memoryview(ids.astype("<u4")).cast("B")
                 rows = [data[4 * a : 4 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
