@@ -6,7 +6,7 @@ Daily figures group by the UTC date of each row's own timestamp, so late rows la
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RECOMMEND_ENDPOINT = "/recommendations"
@@ -38,8 +38,13 @@ def request_counters(handled: DataFrame) -> DataFrame:
     )
 
 
+def _utc_date(column: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
+
+
 def success_rate_daily(handled: DataFrame) -> DataFrame:
-    daily = handled.groupBy(F.to_date("logged_at").alias("day")).agg(*_counter_columns())
+    daily = handled.groupBy(_utc_date("logged_at").alias("day")).agg(*_counter_columns())
     return daily.select(
         "day",
         *[F.col(c).cast("bigint").alias(c) for c in ("total_requests", "successful_requests", "failed_requests")],
@@ -50,7 +55,7 @@ def success_rate_daily(handled: DataFrame) -> DataFrame:
 def latency_quantiles(handled: DataFrame, target_ms: float = 3000.0, accuracy: int = 10000) -> DataFrame:
     """Per day: sample count and approximate median and 95th percentile (relative rank error 1/accuracy)."""
     timed = handled.where(F.col("latency_ms").isNotNull())
-    daily = timed.groupBy(F.to_date("logged_at").alias("day")).agg(
+    daily = timed.groupBy(_utc_date("logged_at").alias("day")).agg(
         F.count(F.lit(1)).alias("samples"),
         F.percentile_approx("latency_ms", [0.5, 0.95], accuracy).alias("_q"),
     )
@@ -65,7 +70,7 @@ def latency_quantiles(handled: DataFrame, target_ms: float = 3000.0, accuracy: i
 
 def acceptance_rate_daily(feedback: DataFrame) -> DataFrame:
     """Per day: submissions, rated (helpful not null), helpful, and helpful / rated (null when none rated)."""
-    daily = feedback.groupBy(F.to_date("timestamp_utc").alias("day")).agg(
+    daily = feedback.groupBy(_utc_date("timestamp_utc").alias("day")).agg(
         F.count(F.lit(1)).alias("submissions"),
         F.count("helpful").alias("rated"),
         F.count_if(F.col("helpful")).alias("helpful"),

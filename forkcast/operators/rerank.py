@@ -107,12 +107,21 @@ def batch_complete(
 ) -> DataFrame:
     """Send each prompt to the model; one client per task, a failure only affects its own row.
 
+    If a client cannot be created, its task's rows all say why and have no reply.
+
     Replies should be written to a table before use: tasks can be retried, and a model need not answer the
     same prompt twice in the same way.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        complete = client_factory()
+        try:
+            complete = client_factory()
+        except Exception as exc:
+            reason = exc
+
+            def complete(prompt: str) -> str:
+                raise reason
+
         for batch in batches:
             replies, errors, stamps = [], [], []
             for prompt in batch["prompt"]:

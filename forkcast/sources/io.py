@@ -136,13 +136,18 @@ def read_jsonl_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).json(path)
 
 
-def append_feedback(feedback: DataFrame, log_dir: str) -> None:
-    """Append feedback rows to the CSV log; each part file carries the header once."""
-    feedback.select("timestamp_utc", "helpful", "reason").write.mode("append").options(**CSV_OPTIONS).csv(log_dir)
+def append_feedback(feedback: DataFrame, log_dir: str, mode: str = "append") -> None:
+    """Write feedback rows to the CSV log, beside those that it has unless ``mode`` says otherwise.
+
+    Each part file carries the header once. A reason that reads like the null marker gets one more backslash, which ``read_feedback_log`` takes off.
+    """
+    reason = F.regexp_replace("reason", r"\A(\\+N)\z", r"\\$1")
+    feedback.select("timestamp_utc", "helpful", reason.alias("reason")).write.mode(mode).options(**CSV_OPTIONS).csv(log_dir)
 
 
 def read_feedback_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema(FEEDBACK_SCHEMA).options(**CSV_READ_OPTIONS).csv(log_dir)
+    log = spark.read.schema(FEEDBACK_SCHEMA).options(**CSV_READ_OPTIONS).csv(log_dir)
+    return log.withColumn("reason", F.regexp_replace("reason", r"\A\\(\\+N)\z", "$1"))
 
 
 def write_requests_jsonl(requests: DataFrame, path: str) -> None:

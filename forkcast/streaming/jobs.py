@@ -181,10 +181,10 @@ def feedback_append_stream(
     stream = read_stream(spark, source_dir, schema).select("timestamp_utc", "helpful", "reason")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").options(**io.CSV_OPTIONS).csv(_batch_path(log_dir, batch_id))
+        io.append_feedback(batch, _batch_path(log_dir, batch_id), mode="overwrite")
 
     return _start(stream, handle, checkpoint_dir, available_now, "feedback_append_stream")
 
 
 def read_feedback_stream_log(spark: SparkSession, log_dir: str) -> DataFrame:
-    return spark.read.schema(io.FEEDBACK_SCHEMA).options(**io.CSV_READ_OPTIONS).csv(f"{log_dir}/batch_id=*")
+    return io.read_feedback_log(spark, f"{log_dir}/batch_id=*")

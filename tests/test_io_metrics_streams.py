@@ -229,3 +229,25 @@ def test_catalog_or_seed_threshold(spark, localities, ready):
     got = Q.catalog_or_seed(catalog, seed)
     expected = catalog if ready else seed
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_reasons_like_the_null_marker_survive(spark, tmp_path):
+    from forkcast.sources import io
+
+    # Made-up notes that look like the log's null marker.
+    reasons = ["\\N", "\\\\N", "N", "\\N\n", "x\\N", "", None]
+    rows = spark.createDataFrame([(None, k % 2 == 0, r) for k, r in enumerate(reasons)], io.FEEDBACK_SCHEMA)
+    io.append_feedback(rows, f"{tmp_path}/log")
+    assert Counter(r.reason for r in io.read_feedback_log(spark, f"{tmp_path}/log").collect()) == Counter(reasons)
+
+
+def test_days_are_utc_in_any_session(spark):
+    from forkcast.operators import metrics
+
+    rows = spark.sql("select timestamp'2026-03-02 01:00:00Z' timestamp_utc, true helpful")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert [str(r.day) for r in metrics.acceptance_rate_daily(rows).collect()] == ["2026-03-02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import brute
 import pytest
@@ -113,49 +114,42 @@ def test_invalid_reply_falls_back(spark):
     assert [(r.restaurant_id, r.llm_used, r.fit_score) for r in items] == [("a", False, 90), ("b", False, 80), ("d", False, 60)]
 
 
-def _brute_items(folder):
-    local = brute.rows(os.path.join(folder, "listings_local.parquet"))
-    catalog = brute.curate(local, brute.RAW_ALIASES)
-    normalized = brute.normalize(brute.rows(os.path.join(folder, "requests.parquet")), catalog)
-    replies = {}
-    for r in brute.rows(os.path.join(folder, "model_replies.parquet")):
-        if r["model_version"] == RerankConfig().model_version:
-            replies[r["request_id"]] = r["reply"]
-    out = {}
-    for q in normalized:
-        short = brute.top_k(q, catalog)
-        if not short:
-            continue
-        fallback = brute.distinct_venues(short, q["top_k"])
-        items = [(c["restaurant_id"], "fallback", False) for c in fallback]
-        if len(short) <= 30 and q["request_id"] in replies:
-            valid, picks = brute.reply_picks(replies[q["request_id"]], {c["restaurant_id"] for c in short})
-            if valid:
-                facts = {c["restaurant_id"]: c for c in short}
-                seen, items = set(), []
-                for p in picks[: q["top_k"]]:
-                    c = facts[p["restaurant_id"]]
-                    key = (c["name"].strip().lower(), (c["locality"] or "").strip().lower())
-                    if key not in seen:
-                        seen.add(key)
-                        items.append((c["restaurant_id"], "model", True))
-                for c in fallback:
-                    key = (c["name"].strip().lower(), (c["locality"] or "").strip().lower())
-                    if key not in seen and len(items) < q["top_k"]:
-                        seen.add(key)
-                        items.append((c["restaurant_id"], "fallback", True))
-        out[q["request_id"]] = items
-    return out
+def _valid_picks(folder, shortlists):
+    """Per request that the model may rank and answered validly: the picks of its reply."""
+    version = RerankConfig().model_version
+    replies = {r["request_id"]: r["reply"] for r in brute.rows(os.path.join(folder, "model_replies.parquet")) if r["model_version"] == version}
+    checked = {i: brute.reply_picks(replies[i], {c["restaurant_id"] for c in s}) for i, (s, _) in shortlists.items() if len(s) <= 30 and i in replies}
+    return {i: [p["restaurant_id"] for p in picks] for i, (valid, picks) in checked.items() if valid}
 
 
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
-def test_rerank_job_against_model(spark, data_root, name):
+def test_items_are_the_model_choice_and_then_the_plain_ranking(spark, data_root, name):
     folder = os.path.join(data_root, name)
-    want = _brute_items(folder)
-    got: dict = {}
+    catalog = brute.curate(brute.rows(os.path.join(folder, "listings_local.parquet")), brute.RAW_ALIASES)
+    requests = brute.normalize(brute.rows(os.path.join(folder, "requests.parquet")), catalog)
+    shortlists = {q["request_id"]: (brute.top_k(q, catalog), q["top_k"]) for q in requests}
+    shortlists = {i: s for i, s in shortlists.items() if s[0]}
+    picks = _valid_picks(folder, shortlists)
+    got = {i: [] for i in shortlists}
     for r in jobs.rerank_with_fallback(spark, folder).orderBy("request_id", "item_rank").collect():
-        got.setdefault(r.request_id, []).append((r.restaurant_id, r.origin, r.llm_used))
-    assert got == want
+        got[r.request_id].append(r)
+    for request_id, items in got.items():
+        shortlist, top_k = shortlists[request_id]
+        venues = {c["restaurant_id"]: brute.venue(c) for c in shortlist}
+        chosen = [r.restaurant_id for r in items if r.origin == "model"]
+        rest = [r.restaurant_id for r in items if r.origin == "fallback"]
+        replied = picks.get(request_id, [])[:top_k]
+        assert [r.restaurant_id for r in items] == chosen + rest
+        assert {r.llm_used for r in items} == {request_id in picks}
+        # A subsequence of the reply with each of its venues once, at its first place.
+        places = [replied.index(i) for i in chosen]
+        assert places == sorted(places)
+        assert Counter(venues[i] for i in chosen) == Counter({venues[i] for i in replied})
+        assert all(venues[i] not in {venues[j] for j in replied[:k]} for i, k in zip(chosen, places))
+        plain = [c["restaurant_id"] for c in brute.distinct_venues(shortlist, len(shortlist))]
+        # Only the best top_k venues may fill up.
+        fill = [i for i in plain[:top_k] if venues[i] not in {venues[j] for j in chosen}]
+        assert rest == fill[: top_k - len(chosen)]
 
 
 def test_item_and_candidate_rules(spark):
@@ -183,3 +177,12 @@ def test_reply_failure_reasons(spark):
         10: "bad_pick", 11: "unknown_id", 12: "no_reply", 13: "not_one_json_object", 14: "not_one_json_object",
         15: "no_recommendations_array", 16: "bad_pick", 17: "bad_pick",
     }
+
+
+def test_client_that_cannot_be_created_gives_error_rows(spark):
+    def factory():
+        raise OSError("no route to the model")
+
+    prompts = spark.createDataFrame([(1, "p"), (2, "q")], "request_id long, prompt string")
+    got = {(r.request_id, r.reply, r.error) for r in R.batch_complete(prompts, factory, "v").collect()}
+    assert got == {(i, None, "OSError: no route to the model") for i in (1, 2)}
