@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm import bpe, contamination, language_model, passages, quality, simhash, token_files, toxicity
+from forkcast.llm import (
+    bpe, contamination, language_model, licenses, passages, quality, simhash, token_files, toxicity,
+)
 from forkcast.session import run_dir
 from forkcast.sources.tables import read_table
 
@@ -83,3 +85,8 @@ def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_files.read_documents(token_files.stored_keys(spark, folder), folder).select(
         F.nullif("doc_id", F.lit(token_files.NULL_ID)).alias("doc_id"), "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that documents name or quote."""
+    return licenses.find_licences(read_table(spark, data_dir, "documents"))
