@@ -139,7 +139,8 @@ def read_jsonl_catalog(spark: SparkSession, path: str) -> DataFrame:
 def append_feedback(feedback: DataFrame, log_dir: str, mode: str = "append") -> None:
     """Write feedback rows to the CSV log, beside those that it has unless ``mode`` says otherwise.
 
-    Each part file carries the header once. A reason that reads like the null marker gets one more backslash, which ``read_feedback_log`` takes off.
+    Each part file carries the header once. A reason that reads like the null marker gets one more backslash, which
+    ``read_feedback_log`` takes off.
     """
     reason = F.regexp_replace("reason", r"\A(\\+N)\z", r"\\$1")
     feedback.select("timestamp_utc", "helpful", reason.alias("reason")).write.mode(mode).options(**CSV_OPTIONS).csv(log_dir)
