@@ -1,9 +1,9 @@
 """Toxicity scores from subword vectors: a misspelt insult shares most of its character n-grams with the known one.
 
 A text is the bag of the character n-grams of its words, hashed into buckets. Each bucket has a vector; a linear
-softmax over the weighted average of a text's vectors gives the score; a bucket weighs the square root of its count,
-so that neither length nor endless repeats drown a few words. Vectors and softmax are trained together in
-numpy, on a bounded sample of labelled texts that Spark turns into bags first.
+softmax over the weighted average of a text's vectors gives the score. A bucket weighs more the more surely its presence
+tells the labels apart, so that a few marked words count in a long text and rare n-grams are not learned by heart. Vectors
+and softmax are trained together in numpy, on a bounded sample of labelled texts that Spark turns into bags first.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 N_GRAMS = (3, 4, 5)
 BUCKETS = 1 << 16
 DIMENSIONS = 8
+TINY = 1e-9
+
+# Per bucket its weight in the average and its log odds of label 1; and the log odds of an empty text.
+Model = tuple[np.ndarray, np.ndarray, float]
 
 
 def buckets(text: str) -> np.ndarray:
@@ -40,26 +44,31 @@ def buckets(text: str) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-def weighted_bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct buckets of a text and the weight of each in the average; weights add up to 1."""
-    counts = np.bincount(buckets(text), minlength=BUCKETS)
-    bag = np.flatnonzero(counts)
-    weights = np.sqrt(counts[bag])
-    return bag, weights / max(1.0, weights.sum())
-
-
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct buckets of each text and how often each occurs."""
     for batch in batches:
-        rows = []
+        bags, counts = [], []
         for text in batch.column("text"):
-            bag, share = weighted_bag(text.as_py() or "")
-            rows.append((bag.astype("<u2").tobytes(), share.astype("<f4").tobytes()))
+            count = np.bincount(buckets(text.as_py() or ""), minlength=BUCKETS)
+            bag = np.flatnonzero(count)
+            bags.append(bag.astype("<u2").tobytes())
+            counts.append(count[bag].astype("<f4").tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("label"), pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.binary())],
-            ["label", "bag", "share"],
+            [batch.column("label"), pa.array(bags, pa.binary()), pa.array(counts, pa.binary())], ["label", "bag", "counts"]
         )
 
 
+def label_contrast(bags: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+    """Per bucket, the chi-square statistic of its presence in a text against the text's label."""
+    texts = np.bincount(labels, minlength=2)
+    having = [
+        np.bincount(np.concatenate([b for b, l in zip(bags, labels) if l == label]), minlength=BUCKETS) for label in (0, 1)
+    ]
+    share = (having[0] + having[1] + 1) / (texts.sum() + 2)
+    gap = having[1] / texts[1] - having[0] / texts[0]
+    return gap**2 / (share * (1 - share) * (1 / texts[0] + 1 / texts[1]))
+
+
 def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray, epochs: int = 15) -> tuple[np.ndarray, float]:
     """Learn bucket vectors and softmax together, by Adagrad over small batches.
 
@@ -95,7 +104,7 @@ def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
     return vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
-def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> tuple[np.ndarray, float]:
+def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> Model:
     """Train on columns ``text`` and ``label`` (0 or 1; other rows are left out).
 
     At most ``per_label`` texts of each label are used, those with the lowest hash of their text, so the driver gets a
@@ -107,27 +116,31 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> tuple[np.ndarray
     for label in (0, 1):
         part = rows.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(per_label)
         sample = part if sample is None else sample.union(part)
-    seen = sample.mapInArrow(_bags, "label int, bag binary, share binary").collect()
+    seen = sample.mapInArrow(_bags, "label int, bag binary, counts binary").collect()
     labels = np.array([r.label for r in seen], np.int64)
     if len(set(labels.tolist())) < 2:
-        return np.zeros(BUCKETS), float(10 * (2 * labels[0] - 1)) if len(labels) else 0.0
-    return train([np.frombuffer(r.bag, "<u2") for r in seen], [np.frombuffer(r.share, "<f4") for r in seen], labels)
+        return np.zeros(BUCKETS), np.zeros(BUCKETS), float(10 * (2 * labels[0] - 1)) if len(labels) else 0.0
+    bags = [np.frombuffer(r.bag, "<u2") for r in seen]
+    contrast = label_contrast(bags, labels)
+    weights = [np.frombuffer(r.counts, "<f4") * contrast[bag] for r, bag in zip(seen, bags)]
+    return contrast, *train(bags, [w / max(w.sum(), TINY) for w in weights], labels)
 
 
-def score_toxicity(docs: DataFrame, model: tuple[np.ndarray, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: label 1 likelier) of every row; only the text decides the score.
 
     Null and empty texts get the score of a text without n-grams. Repeated rows and null ``doc_id`` values are kept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model[0].astype(np.float32), model[1]))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value
+        contrast, log_odds, bias = shared.value
+        weighted_odds = contrast * log_odds
         for batch in batches:
             odds = []
             for text in batch.column("text"):
-                bag, share = weighted_bag(text.as_py() or "")
-                odds.append(bias + float(weights[bag] @ share))
+                found = buckets(text.as_py() or "")
+                odds.append(bias + weighted_odds[found].sum() / max(contrast[found].sum(), TINY))
             scores = 1 / (1 + np.exp(-np.clip(np.array(odds), -500, 500)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 

@@ -95,5 +95,13 @@ def test_toxicity_without_both_labels(spark):
     one_kind = spark.createDataFrame([("a b c", 1)], "text string, label int")
     docs = table(spark, [(1, "some text"), (2, None)])
     assert all(r.score > 0.9 for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(one_kind)).collect())
-    weights, bias = toxicity.fit_toxicity(one_kind.where("false"))
-    assert bias == 0 and not np.any(weights)
+    contrast, log_odds, bias = toxicity.fit_toxicity(one_kind.where("false"))
+    assert bias == 0 and not np.any(contrast) and not np.any(log_odds)
+
+
+def test_contrast_is_the_share_gap_in_standard_errors_squared():
+    bags = [np.array([3, 5]), np.array([3]), np.array([3, 7]), np.array([3, 7])]
+    contrast = toxicity.label_contrast(bags, np.array([0, 0, 1, 1]))
+    # Bucket 7: in both texts of label 1 and none of label 0; smoothed share 3/6.
+    assert np.isclose(contrast[7], 1 / (0.5 * 0.5 * (1 / 2 + 1 / 2)))
+    assert contrast[3] == 0 and contrast[9] == 0 and 0 < contrast[5] < contrast[7]
