@@ -97,42 +97,41 @@ def _strict_cost(cost: Column) -> Column:
     return cost.isNotNull() & (cost >= F.col("p_min")) & (cost <= F.col("p_max"))
 
 
-def tier_counts(prefs: DataFrame, mc: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
-    """Per preference, the number of catalog rows passing each tier's tests (zeros included)."""
+def tier_counts(
+    prefs: DataFrame, mc: DataFrame, cfg: MatchingConfig = MatchingConfig(), tiers: tuple[str, ...] = TIERS
+) -> DataFrame:
+    """Per preference, the number of catalog rows passing the tests of each of ``tiers`` (zeros included)."""
     prefs = spread(prefs)
     priced = mc.where(F.col("cost").isNotNull())
-    r_lo, r_hi = relaxed_bounds(cfg)
-
-    by_tag = _tag_rows(priced).groupBy("locality_key", "tag", "cost", "rating_c").agg(F.count(F.lit(1)).alias("n"))
-    tag_hits = prefs.join(
-        by_tag,
-        (by_tag["locality_key"] == prefs["p_locality"]) & (by_tag["tag"] == prefs["p_cuisine"])
-        & _rating_ok(by_tag["rating_c"]) & (by_tag["cost"] >= r_lo) & (by_tag["cost"] <= r_hi),
-    ).groupBy(*PREF_COLS).agg(
-        F.sum(F.when(_strict_cost(F.col("cost")), F.col("n")).otherwise(F.lit(0))).alias("n_strict"),
-        F.sum("n").alias("n_relaxed_budget"),
-    )
-
-    by_loc = priced.groupBy("locality_key", "cost", "rating_c").agg(F.count(F.lit(1)).alias("n"))
-    loc_hits = prefs.join(
-        by_loc,
-        (by_loc["locality_key"] == prefs["p_locality"]) & _rating_ok(by_loc["rating_c"]) & _strict_cost(by_loc["cost"]),
-    ).groupBy(*PREF_COLS).agg(F.sum("n").alias("n_relaxed_cuisine"))
-
-    bucketed = _bucketed(priced)
-    by_bucket = bucketed.groupBy("bucket", "cost", "rating_c").agg(F.count(F.lit(1)).alias("n"))
-    probes = _bucket_probes(prefs, bucketed)
-    wide_hits = probes.join(by_bucket, "bucket").where(
-        _rating_ok(F.col("rating_c")) & _strict_cost(F.col("cost"))
-    ).groupBy(*PREF_COLS).agg(F.sum("n").alias("n_widened_locality"))
+    hits = []
+    if {"strict", "relaxed_budget"} & set(tiers):
+        r_lo, r_hi = relaxed_bounds(cfg) if "relaxed_budget" in tiers else (F.col("p_min"), F.col("p_max"))
+        by_tag = _tag_rows(priced).groupBy("locality_key", "tag", "cost", "rating_c").agg(F.count(F.lit(1)).alias("n"))
+        hits.append(prefs.join(
+            by_tag,
+            (by_tag["locality_key"] == prefs["p_locality"]) & (by_tag["tag"] == prefs["p_cuisine"])
+            & _rating_ok(by_tag["rating_c"]) & (by_tag["cost"] >= r_lo) & (by_tag["cost"] <= r_hi),
+        ).groupBy(*PREF_COLS).agg(
+            F.sum(F.when(_strict_cost(F.col("cost")), F.col("n")).otherwise(F.lit(0))).alias("n_strict"),
+            F.sum("n").alias("n_relaxed_budget"),
+        ))
+    if "relaxed_cuisine" in tiers:
+        by_loc = priced.groupBy("locality_key", "cost", "rating_c").agg(F.count(F.lit(1)).alias("n"))
+        hits.append(prefs.join(
+            by_loc,
+            (by_loc["locality_key"] == prefs["p_locality"]) & _rating_ok(by_loc["rating_c"]) & _strict_cost(by_loc["cost"]),
+        ).groupBy(*PREF_COLS).agg(F.sum("n").alias("n_relaxed_cuisine")))
+    if "widened_locality" in tiers:
+        bucketed = _bucketed(priced)
+        by_bucket = bucketed.groupBy("bucket", "cost", "rating_c").agg(F.count(F.lit(1)).alias("n"))
+        hits.append(_bucket_probes(prefs, bucketed).join(by_bucket, "bucket").where(
+            _rating_ok(F.col("rating_c")) & _strict_cost(F.col("cost"))
+        ).groupBy(*PREF_COLS).agg(F.sum("n").alias("n_widened_locality")))
 
     out = prefs
-    for hits in (tag_hits, loc_hits, wide_hits):
-        out = _left_on_prefs(out, hits)
-    return out.select(
-        *PREF_COLS,
-        *[F.coalesce(F.col(f"n_{t}"), F.lit(0)).cast("bigint").alias(f"n_{t}") for t in TIERS],
-    )
+    for counted in hits:
+        out = _left_on_prefs(out, counted)
+    return out.select(*PREF_COLS, *[F.coalesce(F.col(f"n_{t}"), F.lit(0)).cast("bigint").alias(f"n_{t}") for t in tiers])
 
 
 def _left_on_prefs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -146,13 +145,12 @@ def _left_on_prefs(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def spread(prefs: DataFrame) -> DataFrame:
-    """Hash-partition preferences over all cores.
+    """Hash-partition preferences as widely as the session's shuffles.
 
     The preference table is small, so Spark keeps it in few partitions and, when the catalog side is
     broadcast, those few tasks would generate and rank every pair alone.
     """
-    cores = prefs.sparkSession.sparkContext.defaultParallelism
-    return prefs.repartition(cores, *PREF_COLS)
+    return prefs.repartition(int(prefs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *PREF_COLS)
 
 
 def tier_pairs(prefs: DataFrame, mc: DataFrame, tier: str, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
@@ -188,81 +186,62 @@ def _pool(rows: DataFrame, keys: list[str], limit: int) -> DataFrame:
     return rows.withColumn("_pool_rank", F.row_number().over(w)).where(F.col("_pool_rank") <= F.lit(limit)).drop("_pool_rank")
 
 
-def _worth_pooling(rows: DataFrame, keys: list[str], limit: int, keep_at_most: float = 0.5) -> bool:
-    """Whether pools over ``keys`` would keep at most ``keep_at_most`` of the rows.
+def _ranking_classes(mc: DataFrame, tier: str) -> tuple[DataFrame, list[str]]:
+    """Priced catalog rows with the columns of their class: all rows of a class score the same for a preference.
 
-    Both ways give the same ranking; pooling costs a window over the catalog, so it is used only where
-    classes are crowded enough to cut the pairs substantially. One aggregation, two numbers back.
+    A row stands in one class for each of its tags (``by_tag``). Tiers that ignore the cuisine add a class without tag,
+    where the row counts as lacking the preference's cuisine. ``area`` is the locality, or the cost bucket in the widened
+    tier.
     """
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    kept, total = sizes.agg(F.sum(F.least(F.col("_n"), F.lit(limit))), F.sum("_n")).first()
-    return bool(total) and kept <= keep_at_most * total
+    area = _cost_bucket(F.col("cost")) if tier == "widened_locality" else F.col("locality_key")
+    priced = mc.where(F.col("cost").isNotNull()).withColumn("area", area)
+    rows = _tag_rows(priced).withColumn("by_tag", F.lit(True))
+    if tier in ("relaxed_cuisine", "widened_locality"):
+        rows = rows.unionByName(priced.withColumns({"tag": F.lit(""), "by_tag": F.lit(False)}))
+    return rows, ["by_tag", "area", "tag", "cost", "rating_c"]
+
+
+def _class_probes(prefs: DataFrame, mc: DataFrame, tier: str) -> DataFrame:
+    """Each preference with the areas and tags of the classes that it may draw from."""
+    if tier == "widened_locality":
+        probes = _bucket_probes(prefs, _bucketed(mc)).withColumnRenamed("bucket", "area")
+    else:
+        probes = prefs.withColumn("area", F.col("p_locality"))
+    kinds = [F.struct(F.lit(True).alias("by_tag"), F.col("p_cuisine").alias("tag"))]
+    if tier in ("relaxed_cuisine", "widened_locality"):
+        kinds.append(F.struct(F.lit(False).alias("by_tag"), F.lit("").alias("tag")))
+    return probes.select("*", F.inline(F.array(*kinds)))
 
 
 def ranking_pairs(
-    prefs: DataFrame,
-    mc: DataFrame,
-    tier: str,
-    limit: int,
-    cfg: MatchingConfig = MatchingConfig(),
-    decisions: dict | None = None,
+    prefs: DataFrame, mc: DataFrame, tier: str, limit: int, cfg: MatchingConfig = MatchingConfig()
 ) -> DataFrame:
     """Pairs of one tier that are enough to rank each preference's best ``limit`` rows exactly.
 
     For a preference, the score of a row depends only on its cost, its rating and whether it carries the
-    preference's cuisine; ties go to the smaller source position. So among rows of one (cost, rating)
-    class only the ``limit`` earliest can reach the top ``limit`` without the cuisine, and among rows of
-    one (tag, cost, rating) class only the ``limit`` earliest can with it. Pairs are drawn from those
-    pools only: their number is bounded by the distinct price and rating points, not by catalog size.
-    ``decisions`` carries the pooling decisions between calls over the same catalog.
+    preference's cuisine; ties go to the smaller source position. So classes of rows are scored first. Once the
+    classes down to some score hold ``limit`` rows, no class below that score can matter. Only then are rows fetched, and
+    only the ``limit`` earliest of each class left. A row's class without tag gives at most its true score, so counting
+    those classes and the tag classes apart never cuts too early.
     """
-    prefs = spread(prefs)
-    priced = mc.where(F.col("cost").isNotNull())
-    tagged = _tag_rows(priced)
-    plain_keys = {"relaxed_cuisine": ["locality_key", "cost", "rating_c"], "widened_locality": ["cost", "rating_c"]}
-    tag_keys = ["locality_key", "tag", "cost", "rating_c"] if tier != "widened_locality" else ["tag", "cost", "rating_c"]
-    decisions = {} if decisions is None else decisions
-
-    def worth(rows: DataFrame, keys: list[str]) -> bool:
-        # Tiers over the same catalog share their decisions through ``decisions``.
-        if tuple(keys) not in decisions:
-            decisions[tuple(keys)] = _worth_pooling(rows, keys, limit)
-        return decisions[tuple(keys)]
-
-    if tier in plain_keys and not worth(priced, plain_keys[tier]):
-        return tier_pairs(prefs, priced, tier, cfg)
-    if tier in ("strict", "relaxed_budget") and not worth(tagged, tag_keys):
-        return tier_pairs(prefs, priced, tier, cfg)
-    if tier in ("strict", "relaxed_budget"):
-        pool = _pool(tagged, tag_keys, limit)
-        if tier == "strict":
-            cost_ok = _strict_cost(pool["cost"])
-        else:
-            lo, hi = relaxed_bounds(cfg)
-            cost_ok = (pool["cost"] >= lo) & (pool["cost"] <= hi)
-        cond = (pool["locality_key"] == prefs["p_locality"]) & (pool["tag"] == prefs["p_cuisine"]) & (
-            pool["rating_c"] >= prefs["p_rating"]
-        ) & cost_ok
-        return prefs.join(pool, cond).drop("tag")
-    if tier == "relaxed_cuisine":
-        plain = _pool(priced, plain_keys[tier], limit)
-        extra = _pool(tagged, tag_keys, limit)
-        extra = extra.join(plain.select("source_pos"), "source_pos", "left_anti")
-        cond = (extra["locality_key"] == prefs["p_locality"]) & (extra["tag"] == prefs["p_cuisine"]) & (
-            extra["rating_c"] >= prefs["p_rating"]
-        ) & _strict_cost(extra["cost"])
-        return tier_pairs(prefs, plain, tier, cfg).unionByName(prefs.join(extra, cond).drop("tag"))
-    if tier == "widened_locality":
-        plain = _pool(priced, plain_keys[tier], limit)
-        extra = _pool(tagged, tag_keys, limit)
-        extra = extra.join(plain.select("source_pos"), "source_pos", "left_anti")
-        bucketed_extra = _bucketed(extra)
-        probes = _bucket_probes(prefs, _bucketed(priced))
-        from_extra = probes.join(
-            bucketed_extra, (probes["bucket"] == bucketed_extra["bucket"]) & (bucketed_extra["tag"] == probes["p_cuisine"])
-        ).where(_rating_ok(F.col("rating_c")) & _strict_cost(F.col("cost"))).drop("bucket", "tag")
-        return tier_pairs(prefs, plain, tier, cfg).unionByName(from_extra)
-    raise ValueError(f"unknown tier {tier}")
+    rows, keys = _ranking_classes(mc, tier)
+    classes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    lo, hi = relaxed_bounds(cfg) if tier == "relaxed_budget" else (F.col("p_min"), F.col("p_max"))
+    drawn = _class_probes(spread(prefs), mc, tier).join(classes, ["by_tag", "area", "tag"]).where(
+        _rating_ok(F.col("rating_c")) & (F.col("cost") >= lo) & (F.col("cost") <= hi)
+    )
+    no_tags = F.array().cast("array<string>")
+    drawn = scored(drawn.withColumn("tags", F.when(F.col("by_tag"), F.array("p_cuisine")).otherwise(no_tags)), cfg)
+    # Rows of equal score are peers in this window, so a score counts with all its classes or not at all.
+    down = Window.partitionBy(*PREF_COLS).orderBy(F.col("score").desc())
+    held = F.greatest(*[F.sum(F.when(F.col("by_tag") == kind, F.col("n")).otherwise(0)).over(down) for kind in (True, False)])
+    lowest = F.max(F.when(F.col("held") >= F.lit(limit), F.col("score"))).over(Window.partitionBy(*PREF_COLS))
+    reached = drawn.withColumn("held", held).withColumn("lowest", lowest).where(
+        F.col("lowest").isNull() | (F.col("score") >= F.col("lowest"))
+    ).select(*PREF_COLS, *keys)
+    pairs = reached.join(_pool(rows, keys, limit), keys)
+    has_cuisine = F.coalesce(F.array_contains("tags", F.col("p_cuisine")), F.lit(False))
+    return pairs.where(F.col("by_tag") | ~has_cuisine).select(*PREF_COLS, *mc.columns)
 
 
 def score_columns(cfg: MatchingConfig = MatchingConfig()) -> tuple[list[Column], Column]:

@@ -379,7 +379,7 @@ def _retrieval_inputs(spark: SparkSession, data_dir: str, job: str, layout: str
 
 def _match_count(spark: SparkSession, data_dir: str, tier: str) -> DataFrame:
     catalog, normalized = _retrieval_inputs(spark, data_dir, f"match_{tier}")
-    return RET.match_counts(normalized, catalog, MATCHING).select("request_id", F.col(f"n_{tier}").alias("match_count"))
+    return RET.match_counts(normalized, catalog, MATCHING, (tier,)).select("request_id", F.col(f"n_{tier}").alias("match_count"))
 
 
 def match_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,10 +100,12 @@ def shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingConfig = M
     return _shortlist_rows(M.join_to_requests(rp, ranked))
 
 
-def match_counts(normalized: DataFrame, catalog: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
-    """Per request, how many catalog rows pass each tier (one row per request, zeros included)."""
+def match_counts(
+    normalized: DataFrame, catalog: DataFrame, cfg: MatchingConfig = MatchingConfig(), tiers: tuple[str, ...] = M.TIERS
+) -> DataFrame:
+    """Per request, how many catalog rows pass each of ``tiers`` (one row per request, zeros included)."""
     rp = M.with_preference(normalized)
-    counts = M.tier_counts(M.preferences(rp), M.match_catalog(catalog, cfg), cfg)
+    counts = M.tier_counts(M.preferences(rp), M.match_catalog(catalog, cfg), cfg, tiers)
     return M.join_to_requests(rp, counts, cut=False)
 
 
@@ -129,24 +131,27 @@ def relaxed_shortlist(normalized: DataFrame, catalog: DataFrame, cfg: MatchingCo
         tier = F.when(F.col(f"n_{t}") > 0, F.lit(t)).otherwise(tier)
     # One row per distinct preference, read by every tier branch below: computed once.
     chosen = cut_lineage(counts.select(*M.PREF_COLS, tier.alias("tier")))
+    # The widened tier ignores the locality: without it, its requests share far fewer preferences.
+    rp = M.join_to_requests(rp, chosen, cut=False).withColumn(
+        "p_locality", F.when(F.col("tier") != "widened_locality", F.col("p_locality"))
+    )
+    chosen = rp.select(*M.PREF_COLS, "tier").distinct()
     mc = M.match_catalog(catalog, cfg)
-    decisions: dict = {}
     parts = [
-        M.ranking_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg.max_top_k, cfg, decisions)
-        .withColumn("tier", F.lit(t))
+        M.ranking_pairs(chosen.where(F.col("tier") == t).drop("tier"), mc, t, cfg.max_top_k, cfg)
         for t in M.TIERS
     ]
     pairs = parts[0]
     for p in parts[1:]:
         pairs = pairs.unionByName(p)
     # Rank narrow rows only: the widest tier can pair a preference with much of the catalog.
-    narrow = M.scored(pairs, cfg).select(*M.PREF_COLS, "tier", "restaurant_id", "source_pos", "score")
+    narrow = M.scored(pairs, cfg).select(*M.PREF_COLS, "restaurant_id", "source_pos", "score")
     ranked = M.rank_per_preference(narrow, cfg.max_top_k)
     answered = M.join_to_requests(rp, ranked).select(
         "request_id", F.col("candidate_rank").cast("int").alias("candidate_rank"), "restaurant_id",
         round_places(F.col("score"), 4).alias("candidate_score"), "tier",
     )
-    empty = M.join_to_requests(rp, chosen.where(F.col("tier") == M.NO_CANDIDATES), cut=False).select(
+    empty = rp.where(F.col("tier") == M.NO_CANDIDATES).select(
         "request_id",
         F.lit(None).cast("int").alias("candidate_rank"),
         F.lit(None).cast("string").alias("restaurant_id"),

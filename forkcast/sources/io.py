@@ -118,9 +118,8 @@ def write_report(report: DataFrame, path: str) -> None:
 def write_catalog(catalog: DataFrame, path: str) -> None:
     """Store the curated catalog as Parquet, range-partitioned and sorted by locality_key so that each file
     covers a narrow band of localities and row-group statistics prune lookups by locality."""
-    parts = max(1, catalog.sparkSession.sparkContext.defaultParallelism)
     (
-        catalog.repartitionByRange(parts, "locality_key", "restaurant_id")
+        catalog.repartitionByRange("locality_key", "restaurant_id")
         .sortWithinPartitions("locality_key", "restaurant_id")
         .write.mode("overwrite")
         .parquet(path)

@@ -58,3 +58,26 @@ def test_pools_are_much_smaller_than_pairs(spark):
     full = M.tier_pairs(prefs, catalog, "widened_locality").count()
     pooled = M.ranking_pairs(prefs, catalog, "widened_locality", LIMIT).count()
     assert pooled < full / 3
+
+
+def test_counts_of_one_tier_plan_that_tier_only(spark):
+    catalog, prefs = _catalog(spark), _prefs(spark)
+    every = {tuple(r[c] for c in M.PREF_COLS): r for r in M.tier_counts(prefs, catalog).collect()}
+    for tier in M.TIERS:
+        alone = M.tier_counts(prefs, catalog, tiers=(tier,))
+        assert {tuple(r[c] for c in M.PREF_COLS): r[f"n_{tier}"] for r in alone.collect()} == {
+            k: r[f"n_{tier}"] for k, r in every.items()
+        }
+        assert ("bucket" in alone._jdf.queryExecution().toString()) == (tier == "widened_locality")
+
+
+def test_row_with_the_cuisine_beats_better_rated_rows_without_it(spark):
+    # Three rows without the cuisine fill the limit; the one with it still comes first in the tiers that ignore cuisine.
+    rows = [(f"r{k}", k, "hill", ["thai"] if k == 3 else [], 500.0, 4.0 if k == 3 else 4.5) for k in range(8)]
+    catalog = spark.createDataFrame(
+        rows, "restaurant_id string, source_pos long, locality_key string, tags array<string>, cost double, rating_c double"
+    )
+    prefs = spark.createDataFrame([("hill", "thai", 0.0, 1000.0, 0.0)], ", ".join(f"{c} {t}" for c, t in zip(M.PREF_COLS, ["string"] * 2 + ["double"] * 3)))
+    for tier in ("relaxed_cuisine", "widened_locality"):
+        ranked = M.rank_per_preference(M.scored(M.ranking_pairs(prefs, catalog, tier, LIMIT)), LIMIT)
+        assert [r.restaurant_id for r in ranked.orderBy("candidate_rank").collect()] == ["r3", "r0", "r1"]
