@@ -7,12 +7,13 @@ a text of n words has about 2 n / length windows, whatever its parts.
 
 Documents with an equal window value may share a passage. Each is compared with the first document that has the
 value, never with all others, so a passage in thousands of documents makes thousands of comparisons, not
-millions. The intervals that the hash functions give for two documents in one alignment are joined, and there the
-shingles are compared one by one.
+millions. The parts that the windows of two documents span are aligned: runs of equal shingles are chained, also where
+inserted or dropped words shift one text against the other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,31 +95,108 @@ def _shingle_batches(shingle_words: int):
     return run
 
 
-def shared_runs(a: np.ndarray, b: np.ndarray, length: int, similarity: float) -> list[tuple[int, int]]:
-    """Begin and end of the parts of at least ``length`` where two aligned sequences agree in the given share.
+def equal_runs(a: np.ndarray, b: np.ndarray, shifts: np.ndarray, margin: int) -> np.ndarray:
+    """Rows of begin in ``a``, begin in ``b`` and size of the runs where two sequences agree, by their begins.
 
-    Agreeing runs are joined from left to right as long as the joined part keeps the share.
+    Looks along the given shifts (position in ``a`` less position in ``b``), and within ``margin`` of every value that
+    stands once in each sequence.
     """
-    same = np.concatenate([[0], a == b, [0]]).astype(np.int8)
-    edges = np.flatnonzero(np.diff(same)).reshape(-1, 2)
-    parts: list[list[int]] = []
-    for begin, end in edges.tolist():
-        if parts and parts[-1][2] + end - begin >= similarity * (end - parts[-1][0]):
-            parts[-1][1:] = end, parts[-1][2] + end - begin
-        else:
-            parts.append([begin, end, end - begin])
-    return [(begin, end) for begin, end, _ in parts if end - begin >= length]
+    (in_a, at_a, n_a), (in_b, at_b, n_b) = (np.unique(x, return_index=True, return_counts=True) for x in (a, b))
+    once_a, once_b = n_a == 1, n_b == 1
+    _, x, y = np.intersect1d(in_a[once_a], in_b[once_b], assume_unique=True, return_indices=True)
+    at = at_a[once_a][x]
+    shift = at - at_b[once_b][y]
+    order = np.lexsort((at, shift))
+    at, shift = at[order], shift[order]
+    new = np.flatnonzero(np.diff(shift, prepend=shift[:1] - 1))
+    whole = set(shifts.tolist())
+    spans = [(d, 0, len(a)) for d in whole]
+    last = np.append(new[1:], len(at)) - 1
+    for d, begin, end in zip(shift[new].tolist(), at[new].tolist(), at[last].tolist() if len(new) else []):
+        if d not in whole:
+            spans.append((d, begin - margin, end + margin + 1))
+    runs = []
+    for d, begin, end in spans:
+        begin, end = max(begin, d, 0), min(end, len(a), len(b) + d)
+        if begin < end:
+            same = np.zeros(end - begin + 2, np.int8)
+            same[1:-1] = a[begin:end] == b[begin - d : end - d]
+            edges = np.flatnonzero(np.diff(same)).reshape(-1, 2)
+            runs.append(np.stack([edges[:, 0] + begin, edges[:, 0] + begin - d, edges[:, 1] - edges[:, 0]], axis=1))
+    found = np.concatenate(runs) if runs else np.zeros((0, 3), np.int64)
+    return found[np.lexsort((found[:, 1], found[:, 0]))]
+
+
+def _chains(runs: np.ndarray, similarity: float) -> list[np.ndarray]:
+    """Chains of runs that follow each other in both sequences, each linked to the predecessor that keeps most agreement.
+
+    Columns: begin and end in the first sequence, begin and end in the second, and the positions skipped before. Where
+    runs overlap, the later one is shortened.
+    """
+    ends = runs[:, :2] + runs[:, 2:]
+    score = (1 - similarity) * runs[:, 2]
+    before = np.full(len(runs), -1)
+    cut, skipped = np.zeros((2, len(runs)), np.int64)
+    for k in range(1, len(runs)):
+        gaps = runs[k, :2] - ends[:k]
+        overlap = np.maximum(-gaps.min(axis=1), 0)
+        lost = gaps.max(axis=1) + overlap
+        gain = np.where(
+            (overlap < runs[k, 2]) & (runs[:k, 1] < runs[k, 1]), score[:k] - similarity * lost - (1 - similarity) * overlap, -np.inf
+        )
+        best = int(gain.argmax())
+        if gain[best] > -np.inf:
+            before[k], cut[k], skipped[k] = best, overlap[best], lost[best]
+            score[k] += max(0.0, gain[best])
+    chains = []
+    for k in np.setdiff1d(np.arange(len(runs)), before).tolist():
+        path = []
+        while k >= 0:
+            path.append(k)
+            k = before[k]
+        path = np.array(path[::-1])
+        begins = runs[path, :2] + cut[path, None]
+        chains.append(np.column_stack([begins[:, 0], ends[path, 0], begins[:, 1], ends[path, 1], skipped[path]]))
+    return chains
+
+
+def shared_parts(
+    a: np.ndarray, b: np.ndarray, shifts: np.ndarray, length: int, similarity: float
+) -> list[tuple[int, int, int]]:
+    """Begin and end in ``a``, and begin in ``b``, of the longest parts in which two sequences agree in the given share.
+
+    The share is that of the aligned positions, where a gap counts as long as its longer side. Parts have at least
+    ``length`` positions in both sequences; none lies within another.
+    """
+    runs = equal_runs(a, b, shifts, length)
+    parts = [(x, x + n, y) for x, y, n in runs[runs[:, 2] >= length].tolist()]
+    for chain in _chains(runs, similarity) if len(runs) > 1 else []:
+        begin, end, other, other_end, skipped = chain.T
+        equal = end - begin
+        # What the agreement up to a run's end exceeds the share by; a part keeps the share if this doesn't fall.
+        after = np.cumsum((1 - similarity) * equal - similarity * skipped)
+        start = after - (1 - similarity) * equal
+        highest = np.maximum.accumulate(after[::-1])
+        last = len(chain) - 1 - np.searchsorted(highest, start - 1e-9)
+        long = (end[last] - begin >= length) & (other_end[last] - other >= length)
+        parts += zip(begin[long].tolist(), end[last][long].tolist(), other[long].tolist())
+    kept: list[tuple[int, int, int]] = []
+    for part in sorted(parts, key=lambda p: (p[0], -p[1])):
+        if not kept or part[1] > kept[-1][1]:
+            kept.append(part)
+    return kept
 
 
 def _verified(length: int, similarity: float):
-    def run(own: pa.Array, other: pa.Array) -> pa.Array:
+    def run(own: pa.Array, other: pa.Array, shifts: pa.Array) -> pa.Array:
         rows = []
-        for x, y in zip(own, other):
-            parts = shared_runs(np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4"), length, similarity)
-            rows.append([{"begin": a, "end": b} for a, b in parts])
-        return pa.array(rows, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+        for x, y, d in zip(own, other, shifts):
+            a, b = (np.frombuffer(z.as_py(), "<u4") for z in (x, y))
+            parts = shared_parts(a, b, d.values.to_numpy().astype(np.int64), length, similarity)
+            rows.append([{"begin": i, "end": j, "other": k} for i, j, k in parts])
+        return pa.array(rows, pa.list_(pa.struct([(c, pa.int32()) for c in ("begin", "end", "other")])))
 
-    return F.arrow_udf(run, "array<struct<begin: int, end: int>>")
+    return F.arrow_udf(run, "array<struct<begin: int, end: int, other: int>>")
 
 
 def repeated_passages(
@@ -128,7 +206,7 @@ def repeated_passages(
 
     Columns: ``doc_id``, ``first_word`` and ``end_word`` (positions in the text, end excluded), ``source_doc_id``
     and ``source_word``, where the earlier document has the passage. At least the share ``similarity`` of the
-    word shingles agree. Words are compared with A-Z in lower case. Passages found through several earlier
+    aligned word shingles agree; words may be replaced, inserted or dropped. Words are compared with A-Z in lower case. Passages found through several earlier
     documents have a row for each. Null, empty and short texts have no passages. Rows with null ``doc_id`` are left
     out, and repeated rows of one ``doc_id`` don't count as another document. Only ``doc_id`` and ``text`` are read.
     """
@@ -144,6 +222,12 @@ def repeated_passages(
         .where("there.doc_id < last")
         .select("value", "there")
     )
+    # How much longer one side of a passage of the least length may be.
+    slack = math.ceil((1 - similarity) * length / similarity)
+
+    def reach(side: str, own: str, other: str):
+        return F.least(F.col(own + side), F.col(other + side) + slack)
+
     aligned = (
         windows.join(firsts, "value")
         .where("doc_id > there.doc_id")
@@ -151,38 +235,44 @@ def repeated_passages(
             "doc_id",
             F.col("there.doc_id").alias("source"),
             (F.col("at") - F.col("there.at")).alias("shift"),
-            (F.col("at") - F.least("before", "there.before")).alias("begin"),
-            (F.col("at") + F.least("after", "there.after")).alias("end"),
+            (F.col("at") - reach("before", "", "there.")).alias("begin"),
+            (F.col("at") + reach("after", "", "there.")).alias("end"),
+            (F.col("there.at") - reach("before", "there.", "")).alias("other_begin"),
+            (F.col("there.at") + reach("after", "there.", "")).alias("other_end"),
         )
-        .where(F.col("end") - F.col("begin") >= length)
+        .where((F.col("end") - F.col("begin") >= length) & (F.col("other_end") - F.col("other_begin") >= length))
     )
     candidates = cut_lineage(
-        aligned.groupBy("doc_id", "source", "shift")
-        .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+        aligned.groupBy("doc_id", "source").agg(
+            F.collect_set("shift").alias("shifts"),
+            *(f(c).alias(c) for f, c in ((F.min, "begin"), (F.max, "end"), (F.min, "other_begin"), (F.max, "other_end"))),
+        )
     )
     needed = candidates.select("doc_id").union(candidates.select("source")).distinct()
     sequences = cut_lineage(
         texts.dropDuplicates(["doc_id"]).join(needed, "doc_id").mapInArrow(_shingle_batches(shingle_words), "doc_id long, shingles binary")
     )
 
-    def part(begin: str):
-        return F.expr(f"substring(shingles, 4 * ({begin}) + 1, 4 * (end - begin))")
+    def part(begin: str, end: str):
+        return F.expr(f"substring(shingles, 4 * {begin} + 1, 4 * ({end} - {begin}))")
 
     both = (
         candidates.join(sequences, "doc_id")
-        .withColumn("own", part("begin"))
+        .withColumn("own", part("begin", "end"))
         .drop("shingles")
         .join(sequences.withColumnRenamed("doc_id", "source"), "source")
-        .withColumn("other", part("begin - shift"))
+        .withColumn("other", part("other_begin", "other_end"))
+        .withColumn("shifts", F.expr("transform(shifts, s -> s - begin + other_begin)"))
+    )
+    parts = both.select(
+        "doc_id", "source", "begin", "other_begin", F.explode(_verified(length, similarity)("own", "other", "shifts")).alias("part")
     )
-    runs = both.select("doc_id", "source", "shift", F.col("begin").alias("from"), F.explode(_verified(length, similarity)("own", "other")).alias("run"))
-    first_word = F.col("from") + F.col("run.begin")
-    return runs.select(
+    return parts.select(
         "doc_id",
-        first_word.alias("first_word"),
-        (F.col("from") + F.col("run.end") + shingle_words - 1).alias("end_word"),
+        (F.col("begin") + F.col("part.begin")).alias("first_word"),
+        (F.col("begin") + F.col("part.end") + shingle_words - 1).alias("end_word"),
         F.col("source").alias("source_doc_id"),
-        (first_word - F.col("shift")).alias("source_word"),
+        (F.col("other_begin") + F.col("part.other")).alias("source_word"),
     )
 
 

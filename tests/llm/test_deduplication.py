@@ -98,6 +98,22 @@ def test_near_copies_of_a_passage_are_found(spark):
     assert max(x.end_word - x.first_word for x in found) > 150
 
 
+def test_passages_with_inserted_and_dropped_words_are_found(spark):
+    import random
+
+    r = random.Random(4)
+    short, long = sentence(r, 80).split(), sentence(r, 400).split()
+    inserted = [w for k, v in enumerate(long) for w in ([v, "added"] if k % 49 == 48 else [v])]
+    rows = [
+        (1, " ".join(short)), (2, " ".join(long)),
+        (3, " ".join([sentence(r, 30), *short[:40], "added", *short[40:], sentence(r, 30)])),
+        (4, " ".join(short[:40] + short[41:])), (5, " ".join(inserted)),
+        (6, " ".join(long[200:] + long[:200])),
+    ]
+    found = {(x.doc_id, x.source_doc_id, x.first_word, x.end_word, x.source_word) for x in passages.repeated_passages(table(spark, rows)).collect()}
+    assert {(3, 1, 30, 111, 0), (4, 1, 0, 79, 0), (5, 2, 0, len(inserted), 0), (6, 2, 0, 200, 200), (6, 2, 200, 400, 0)} <= found
+
+
 def test_cutting_leaves_each_passage_in_its_first_document(spark):
     rows = corpus()
     docs = table(spark, rows)
