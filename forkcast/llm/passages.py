@@ -9,6 +9,10 @@ Documents with an equal window value may share a passage. Each is compared with
 value, never with all others, so a passage in thousands of documents makes thousands of comparisons, not
 millions. The parts that the windows of two documents span are aligned: runs of equal shingles are chained, also where
 inserted or dropped words shift one text against the other.
+
+The first document with a value may share no more than a phrase, while a later one has the whole passage. So where a value
+repeats, the hashes of all parts of the least length around it are looked up as well, and each part is compared with the
+first document that has all of it. Passages repeated word for word are thus always found.
 """
 
 from __future__ import annotations
@@ -24,8 +28,8 @@ from pyspark.sql import functions as F
 from forkcast.llm.words import Words, mix, ragged, shingles, slices_by_bytes
 from forkcast.session import cut_lineage
 
-# Hash functions. A passage is missed only if under each of them its lowest shingle also stands elsewhere in a still
-# earlier document.
+# Hash functions. A passage with changed words is missed only if under each of them its lowest shingle was changed or also
+# stands elsewhere in a still earlier document.
 FUNCTIONS = 4
 POSITION_BITS = 28
 
@@ -63,7 +67,8 @@ def _window_batches(shingle_words: int, length: int):
                 hashes, first = shingles(words.hashes, words.first, shingle_words)
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 for f in range(FUNCTIONS):
-                    values = mix(hashes + np.uint64(f))
+                    # The lowest bits name the function.
+                    values = mix(hashes + np.uint64(f)) & ~np.uint64(FUNCTIONS - 1) | np.uint64(f)
                     at, begin, end = compact_windows(values, first, length)
                     text = np.searchsorted(first, at, "right") - 1
                     yield pa.RecordBatch.from_arrays(
@@ -95,6 +100,36 @@ def _shingle_batches(shingle_words: int):
     return run
 
 
+def part_hashes(values: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every part of ``length`` values, by its begin."""
+    out, size = mix(values.astype(np.uint64) + np.uint64(1)), 1
+    while size < length:
+        step = min(size, length - size)
+        out = mix(out[:-step] * np.uint64(0x9E3779B97F4A7C15) + out[step:]) if len(out) > step else out[:0]
+        size += step
+    return out
+
+
+def _part_batches(length: int):
+    """Hashes of the parts of the least length whose lowest shingle is that of a given window."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                hashes = part_hashes(np.frombuffer(batch.column("shingles")[k].as_py(), "<u4"), length)
+                found = batch.column("windows")[k].values
+                at, before, after = (found.field(c).to_numpy().astype(np.int64) for c in ("at", "before", "after"))
+                first = at - np.minimum(before, length - 1)
+                begin = ragged(first, np.minimum(at, at + after - length) + 1 - first)
+                ids = np.full(len(begin), batch.column("doc_id")[k].as_py(), np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[begin].view(np.int64)), pa.array(ids), pa.array(begin.astype(np.int32))],
+                    ["part", "doc_id", "at"],
+                )
+
+    return run
+
+
 def equal_runs(a: np.ndarray, b: np.ndarray, shifts: np.ndarray, margin: int) -> np.ndarray:
     """Rows of begin in ``a``, begin in ``b`` and size of the runs where two sequences agree, by their begins.
 
@@ -228,9 +263,15 @@ def repeated_passages(
     def reach(side: str, own: str, other: str):
         return F.least(F.col(own + side), F.col(other + side) + slack)
 
+    # Windows of every document that has a repeated value, the first one included.
+    met = cut_lineage(windows.join(firsts, "value"))
+    sequences = cut_lineage(
+        texts.dropDuplicates(["doc_id"])
+        .join(met.select("doc_id").distinct(), "doc_id")
+        .mapInArrow(_shingle_batches(shingle_words), "doc_id long, shingles binary")
+    )
     aligned = (
-        windows.join(firsts, "value")
-        .where("doc_id > there.doc_id")
+        met.where("doc_id > there.doc_id")
         .select(
             "doc_id",
             F.col("there.doc_id").alias("source"),
@@ -242,16 +283,39 @@ def repeated_passages(
         )
         .where((F.col("end") - F.col("begin") >= length) & (F.col("other_end") - F.col("other_begin") >= length))
     )
+    around = (
+        met.where(F.col("value").bitwiseAND(FUNCTIONS - 1) == 0)
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("at", "before", "after")).alias("windows"))
+    )
+    whole = cut_lineage(
+        sequences.join(around, "doc_id").mapInArrow(_part_batches(length), "part long, doc_id long, at int")
+    )
+    first_whole = (
+        whole.groupBy("part")
+        .agg(F.min(F.struct("doc_id", "at")).alias("there"), F.max("doc_id").alias("last"))
+        .where("there.doc_id < last")
+        .select("part", "there")
+    )
+    exact = (
+        whole.join(first_whole, "part")
+        .where("doc_id > there.doc_id")
+        .select(
+            "doc_id",
+            F.col("there.doc_id").alias("source"),
+            (F.col("at") - F.col("there.at")).alias("shift"),
+            F.col("at").alias("begin"),
+            (F.col("at") + length).alias("end"),
+            F.col("there.at").alias("other_begin"),
+            (F.col("there.at") + length).alias("other_end"),
+        )
+    )
     candidates = cut_lineage(
-        aligned.groupBy("doc_id", "source").agg(
+        aligned.union(exact).groupBy("doc_id", "source").agg(
             F.collect_set("shift").alias("shifts"),
             *(f(c).alias(c) for f, c in ((F.min, "begin"), (F.max, "end"), (F.min, "other_begin"), (F.max, "other_end"))),
         )
     )
-    needed = candidates.select("doc_id").union(candidates.select("source")).distinct()
-    sequences = cut_lineage(
-        texts.dropDuplicates(["doc_id"]).join(needed, "doc_id").mapInArrow(_shingle_batches(shingle_words), "doc_id long, shingles binary")
-    )
 
     def part(begin: str, end: str):
         return F.expr(f"substring(shingles, 4 * {begin} + 1, 4 * ({end} - {begin}))")

@@ -114,6 +114,20 @@ def test_passages_with_inserted_and_dropped_words_are_found(spark):
     assert {(3, 1, 30, 111, 0), (4, 1, 0, 79, 0), (5, 2, 0, len(inserted), 0), (6, 2, 0, 200, 200), (6, 2, 200, 400, 0)} <= found
 
 
+def test_passages_made_of_phrases_of_earlier_documents_are_found(spark):
+    import random
+
+    r = random.Random(8)
+    rows = []
+    for k in range(40):
+        words = sentence(r, 64).split()
+        # Every shingle of the passage stands in an earlier document, within a phrase of 24 words.
+        rows += [(100 * k + at, " ".join([sentence(r, 40), *words[at : at + 24], sentence(r, 40)])) for at in range(0, 60, 8)]
+        rows += [(100 * k + 90 + copy, " ".join([sentence(r, 20), *words, sentence(r, 20)])) for copy in (0, 1)]
+    found = {(x.doc_id, x.source_doc_id, x.first_word, x.end_word) for x in passages.repeated_passages(table(spark, rows)).collect()}
+    assert found == {(100 * k + 91, 100 * k + 90, 20, 84) for k in range(40)}
+
+
 def test_cutting_leaves_each_passage_in_its_first_document(spark):
     rows = corpus()
     docs = table(spark, rows)
