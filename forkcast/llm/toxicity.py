@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 N_GRAMS = (3, 4, 5)
@@ -107,15 +107,15 @@ def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
 def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> Model:
     """Train on columns ``text`` and ``label`` (0 or 1; other rows are left out).
 
-    At most ``per_label`` texts of each label are used, those with the lowest hash of their text, so the driver gets a
-    bounded sample whatever the table's size. Without texts of both labels all scores are those of the label seen,
+    At most ``per_label`` different texts of each label are used, those with the lowest hash, so the driver gets a
+    bounded sample whatever the table's size, and copies of a text count once. Without texts of both labels all scores are those of the label seen,
     or one half.
     """
-    rows = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    sample = None
-    for label in (0, 1):
-        part = rows.where(F.col("label") == label).orderBy(F.xxhash64("text"), "text").limit(per_label)
-        sample = part if sample is None else sample.union(part)
+    rows = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("hash"))
+    # Chosen by hash alone, so that no texts are moved to tell copies apart.
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    chosen = rows.select("label", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_label)
+    sample = rows.join(F.broadcast(chosen), ["label", "hash"], "left_semi").distinct().orderBy("label", "hash", "text")
     seen = sample.mapInArrow(_bags, "label int, bag binary, counts binary").collect()
     labels = np.array([r.label for r in seen], np.int64)
     if len(set(labels.tolist())) < 2:

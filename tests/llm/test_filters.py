@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 from corpora import corpus, sentence, table
+from pyspark.sql import functions as F
 
 from forkcast.llm import contamination, quality, toxicity
 
@@ -91,6 +92,14 @@ def test_toxicity_recognises_misspelt_words_in_unseen_texts(spark):
     assert right >= 95
 
 
+def test_copies_of_a_labelled_text_count_once(spark):
+    r = random.Random(7)
+    labelled = spark.createDataFrame([(sentence(r, 20), k % 2) for k in range(80)], "text string, label int")
+    copies = labelled.where("label = 1").orderBy(F.xxhash64("text")).limit(1).crossJoin(spark.range(50)).select("text", "label")
+    once, often = (toxicity.fit_toxicity(rows, per_label=20) for rows in (labelled, labelled.union(copies)))
+    assert all(np.array_equal(a, b) for a, b in zip(once, often))
+
+
 def test_toxicity_without_both_labels(spark):
     one_kind = spark.createDataFrame([("a b c", 1)], "text string, label int")
     docs = table(spark, [(1, "some text"), (2, None)])
