@@ -1,13 +1,16 @@
 """Licence notices and licence texts in documents, by the Dice coefficient over word bigrams.
 
-Sentences, lines and paragraphs are normalised (lower case, words only) and compared with templates. Two sets of bigrams
-whose sizes differ too much cannot reach the threshold, so most passages are compared with no template at all.
+Sentences, lines and paragraphs are normalised (lower case, words only) and compared with templates, and so are runs of
+words as long as a template inside them. A text that has too few bigrams of every template cannot reach the threshold, so
+most texts are compared with no template at all.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,14 +36,74 @@ NOTICES = [
     "Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}",
     "Distributed under the terms of the {}",
 ]
-# Opening paragraphs of licences that are usually quoted in full.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+    " conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and"
+    " the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+BSD_DISCLAIMER = (
+    " THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES,"
+    " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."
+)
+CREATIVE_COMMONS = (
+    "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this"
+    " Creative Commons {} 4.0 International Public License (\"Public License\")."
+)
+# A part of each licence's text that tells it from the others. The BSD texts reach into the disclaimer, as only what stands
+# before it differs. Older GNU licences are here so that their texts don't count for the newer ones.
 PARAGRAPHS = {
+    "Apache-2.0": "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide,"
+    " non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly"
+    " display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form.",
+    "BSD-2-Clause": BSD_CONDITIONS + BSD_DISCLAIMER,
+    "BSD-3-Clause": BSD_CONDITIONS + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to"
+    " endorse or promote products derived from this software without specific prior written permission." + BSD_DISCLAIMER,
+    "CC0-1.0": "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"
+    " (defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of authorship"
+    " and/or a database (each, a \"Work\").",
+    "CC-BY-4.0": CREATIVE_COMMONS.format("Attribution"),
+    "CC-BY-NC-4.0": CREATIVE_COMMONS.format("Attribution-NonCommercial"),
+    "CC-BY-SA-4.0": CREATIVE_COMMONS.format("Attribution-ShareAlike"),
+    "GPL-1.0": "The General Public License applies to the Free Software Foundation's software and to any other program whose authors"
+    " commit to using it. You can use it for your programs, too.",
+    "GPL-2.0": "This General Public License applies to most of the Free Software Foundation's software and to any other program"
+    " whose authors commit to using it.",
+    "GPL-3.0": "The licenses for most software and other practical works are designed to take away your freedom to share and change"
+    " the works. By contrast, the GNU General Public License is intended to guarantee your freedom to share and change all versions"
+    " of a program--to make sure it remains free software for all its users.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "LGPL-2.0": "This license, the Library General Public License, applies to some specially designated Free Software"
+    " Foundation software, and to any other libraries whose authors decide to use it.",
+    "LGPL-2.1": "This license, the Lesser General Public License, applies to some specially designated software"
+    " packages--typically libraries--of the Free Software Foundation and other authors who decide to use it.",
+    "LGPL-3.0": "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU"
+    " General Public License, supplemented by the additional permissions listed below.",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
     " documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation"
     " the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and"
     " to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
-    " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "MPL-2.0": "Each Contributor hereby grants You a world-wide, royalty-free, non-exclusive license: (a) under intellectual property"
+    " rights (other than patent or trademark) Licensable by such Contributor to use, reproduce, make available, modify, display,"
+    " perform, distribute, and otherwise exploit its Contributions",
+}
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free"
+    " Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+# What licences ask to put at the head of each file.
+HEADERS = {
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with"
+    " the License. You may obtain a copy of the License at",
+    "GPL-1.0": GNU_HEADER.format("General Public License", 1),
+    "GPL-2.0": GNU_HEADER.format("General Public License", 2),
+    "GPL-3.0": GNU_HEADER.format("General Public License", 3),
+    "LGPL-2.0": GNU_HEADER.format("Library General Public License", 2),
+    "LGPL-2.1": GNU_HEADER.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0": GNU_HEADER.format("Lesser General Public License", 3),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"
+    " distributed with this file, You can obtain one at",
 }
 WORD = re.compile(r"\w+")
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -50,9 +113,9 @@ Bigrams = frozenset[tuple[str, str]]
 
 
 def templates() -> list[tuple[str, str]]:
-    """Pairs of licence and text: every notice with every name, and the paragraphs."""
+    """Pairs of licence and text: every notice with every name, the paragraphs and the headers."""
     notices = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
-    return notices + list(PARAGRAPHS.items())
+    return [*notices, *PARAGRAPHS.items(), *HEADERS.items()]
 
 
 def bigrams(passage: str) -> Bigrams:
@@ -69,16 +132,60 @@ class Matcher:
     """Templates sorted by size, so that a passage's candidates stand in a row."""
 
     def __init__(self, texts: list[tuple[str, str]], threshold: float):
-        self.templates = sorted(((len(b), licence, b) for licence, text in texts if (b := bigrams(text))), key=lambda t: t[:2])
+        known = [(len(b), licence, b, len(WORD.findall(text)) - 1) for licence, text in texts if (b := bigrams(text))]
+        known.sort(key=lambda t: t[:2])
+        self.templates = [t[:3] for t in known]
+        # Length of each template in bigrams, repeats included.
+        self.lengths = [t[3] for t in known]
+        self.having: dict[tuple[str, str], list[int]] = {}
+        for k, (_, _, own) in enumerate(self.templates):
+            for pair in own:
+                self.having.setdefault(pair, []).append(k)
         self.sizes = [size for size, _, _ in self.templates]
         self.threshold = threshold
         # Dice is at most 2 * smaller / (smaller + larger).
         self.reach = (2 - threshold) / threshold
         self.largest = max(self.sizes, default=0) * self.reach
 
+    def inside(self, pairs: list[tuple[str, str]], likely: set[int]) -> dict[str, float]:
+        """Licences of the runs of words as long as a template that reach the threshold, with their coefficients.
+
+        Runs begin with a bigram of the template. Of overlapping runs, the one that shares most bigrams counts.
+        """
+        places: dict[int, list[int]] = {k: [] for k in likely}
+        for at, pair in enumerate(pairs):
+            for k in self.having.get(pair, ()):
+                if k in likely:
+                    places[k].append(at)
+        runs = []
+        for k, hits in places.items():
+            size, licence, own = self.templates[k]
+            length, least = self.lengths[k], max(1, math.ceil(size / self.reach - 1e-9))
+            for begin, last in zip(hits, hits[least - 1 :]):
+                if last - begin < length:
+                    run = set(pairs[begin : begin + length])
+                    shared = len(run & own)
+                    dice = 2 * shared / (len(run) + size)
+                    if dice >= self.threshold:
+                        runs.append((-shared, -dice, licence, begin, begin + length))
+        found: dict[str, float] = {}
+        taken: list[tuple[int, int]] = []
+        for _, dice, licence, begin, end in sorted(runs):
+            at = bisect_left(taken, (begin, end))
+            if (at == 0 or taken[at - 1][1] <= begin) and (at == len(taken) or end <= taken[at][0]):
+                taken.insert(at, (begin, end))
+                found[licence] = max(-dice, found.get(licence, 0.0))
+        return found
+
     def licences(self, text: str) -> dict[str, float]:
         """The licence nearest to each passage, with the best coefficient that it reaches in the text."""
-        found: dict[str, float] = {}
+        words = WORD.findall(text.lower())
+        pairs = list(zip(words, words[1:]))
+        counts = Counter(k for pair in self.having.keys() & set(pairs) for k in self.having[pair])
+        likely = {k for k, n in counts.items() if n >= self.templates[k][0] / self.reach - 1e-9}
+        if not likely:
+            return {}
+        found = self.inside(pairs, likely)
         for passage in passages(text):
             own = bigrams(passage)
             if not own or len(own) > self.largest:
@@ -96,7 +203,7 @@ def find_licences(docs: DataFrame, texts: list[tuple[str, str]] | None = None, t
     """``doc_id``, ``licence`` and ``dice`` for every licence that a document names or quotes.
 
     ``texts`` are pairs of licence and template text, by default ``templates()``. A passage counts for its nearest template
-    only (ties: the first licence by name). Documents without licences, null and empty texts have no row. Repeated
+    only (ties: the first licence by name); notices and quotations inside longer passages count too. Documents without licences, null and empty texts have no row. Repeated
     rows and null ``doc_id`` values are kept; other columns are not read. An empty table gives an empty result.
     """
     chosen = templates() if texts is None else texts

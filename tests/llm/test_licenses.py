@@ -31,3 +31,14 @@ def test_licences_equal_unpruned_search(spark):
     assert Counter((r.doc_id, r.licence) for r in got) == want
     assert {(200, "MIT"), (201, "Apache-2.0"), (202, "GPL-2.0"), (203, "CC-BY-NC-4.0"), (204, "MIT")} == {k for k in want if k[0]}
     assert licenses.find_licences(table(spark, rows).where("false")).collect() == []
+
+
+def test_notices_and_quotations_inside_longer_passages(spark):
+    # Made-up prose around the notices and licence texts.
+    before, after = "Some words about a tool that we wrote last year and", "which you may want to read before you go on with it"
+    quoted = [*licenses.PARAGRAPHS.items(), *licenses.HEADERS.items()]
+    rows = [(k, f"{before} {text} {after}") for k, (_, text) in enumerate(quoted)]
+    rows += [(100, "This project is licensed under the MIT License - see the LICENSE file for details"), (101, f"{before} {after}")]
+    got = Counter((r.doc_id, r.licence) for r in licenses.find_licences(table(spark, rows)).collect())
+    assert got == Counter([(k, name) for k, (name, _) in enumerate(quoted)] + [(100, "MIT")])
+    assert {name for name, _ in quoted} >= set(licenses.NAMES)
