@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.llm import (
-    bpe, contamination, language_model, licenses, passages, quality, simhash, token_files, toxicity,
+    alignment, bpe, contamination, exact_dedup, language_model, licenses, passages, quality, ranked_search, simhash,
+    token_files, toxicity,
 )
 from forkcast.session import run_dir
 from forkcast.sources.tables import read_table
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> str:
@@ -90,3 +92,21 @@ def token_files_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents name or quote."""
     return licenses.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays, white space aside, with every text's digest."""
+    rows = exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"), digest_all=True)
+    return rows.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and of a piece vocabulary match in every document."""
+    return alignment.align_tokens(
+        read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE), tokenizer_file(PIECE_BPE)
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each item of ``benchmark`` best."""
+    return ranked_search.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
