@@ -88,7 +88,10 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     schema = "doc_id long, chars long, company boolean, digest binary"
     rows = cut_lineage(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(digest, schema))
     first = F.min(F.struct((-F.col("chars")).alias("less"), F.isnull("doc_id").alias("unnamed"), "doc_id"))
-    groups = rows.where("company").groupBy("digest").agg(F.count("*").alias("group_size"), first.alias("first"))
+    # Stored, so that the join shuffles both sides itself and can split a group that holds much of the corpus.
+    groups = cut_lineage(
+        rows.where("company").groupBy("digest").agg(F.count("*").alias("group_size"), first.alias("first"))
+    )
     together = rows.where("company").join(groups, "digest").select(
         "doc_id",
         F.col("first.doc_id").alias("keep_id"),
