@@ -24,10 +24,10 @@ from tokenizers import Tokenizer
 from forkcast.llm.words import Words, ragged, slices_by_bytes, text_bytes
 
 NO_RANK = np.iinfo(np.int64).max
-# Upper bound on the distinct words that a task keeps encoded.
-KEPT_WORDS = 1_000_000
+# Memory for the distinct words that a task keeps encoded.
+KEPT_BYTES = 32 << 20
 # Text whose new words are encoded at once; merging takes some hundred bytes of memory for each of theirs.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 
 # Printable Latin letters, digits and signs. They have no combining forms and the same classes in all Unicode versions.
 COMMON = regex.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
@@ -175,7 +175,7 @@ class TextEncoder:
         """Ids of all texts in a row, and the index of each text's first id (one more than texts)."""
         words = Words(texts, fold_case=False)
         distinct, where, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > KEPT_WORDS:
+        if sum(x.nbytes for x in (self.known, self.starts, self.counts, self.ids)) > KEPT_BYTES:
             self._forget()
         at = np.searchsorted(self.known, distinct)
         new = np.ones(len(distinct), bool)
@@ -243,9 +243,26 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
 
 
+def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
+    """What ``decode(encode(docs))`` gives, in one pass, so that a task needs one Python process and one set of tables."""
+    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = Bpe(vocabulary.value)
+        encoder = TextEncoder(bpe.encode_words)
+        for batch in batches:
+            for part in slices_by_bytes(batch, "text", ENCODED_BYTES):
+                ids, first = encoder(part.column("text"))
+                rows = [ids[a:b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+                columns = [pa.array([r.astype("<u4").tobytes() for r in rows], pa.binary()), pa.array(map(bpe.decode, rows), pa.string())]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "ids", "text"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids binary, text string")
+
+
 def round_trip_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Per document: how many tokens it has, and SHA-256 digests of its ids and of the text decoded from them."""
-    return decode(encode(docs, vocabulary_path), vocabulary_path).select(
+    return round_trip(docs, vocabulary_path).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
 
-def write_atomically(uri: str, write) -> None:
-    """Call ``write`` with a stream whose content gets the given name only when it is complete.
+@contextmanager
+def new_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A stream to write to, whose content gets the given name only when it is complete.
 
     A task that runs twice replaces its file with an equal one.
     """
@@ -18,7 +21,7 @@ def write_atomically(uri: str, write) -> None:
     store.create_dir(path.rsplit("/", 1)[0])
     unfinished = f"{path}.{uuid.uuid4().hex}"
     with store.open_output_stream(unfinished) as stream:
-        write(stream)
+        yield stream
     store.move(unfinished, path)
 
 
@@ -35,12 +38,8 @@ def exists(uri: str) -> bool:
 def save_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
     columns = [pa.array([memoryview(np.ascontiguousarray(a)).cast("B")], pa.large_binary()) for a in arrays.values()]
     schema = pa.schema([pa.field(n, pa.large_binary(), metadata={"type": a.dtype.str}) for n, a in arrays.items()])
-
-    def write(stream: pa.NativeFile) -> None:
-        with pa.ipc.new_file(stream, schema) as writer:
-            writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=schema))
-
-    write_atomically(uri, write)
+    with new_file(uri) as stream, pa.ipc.new_file(stream, schema) as writer:
+        writer.write_batch(pa.RecordBatch.from_arrays(columns, schema=schema))
 
 
 def load_arrays(uri: str) -> dict[str, np.ndarray]:

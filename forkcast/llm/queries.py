@@ -62,7 +62,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit_toxicity(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.fit_labelled_documents(docs, labels.where(~held_out))
     scores = toxicity.score_toxicity(docs, model)
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")

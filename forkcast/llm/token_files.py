@@ -18,18 +18,19 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from forkcast.llm import files
-from forkcast.llm.bpe import WordEncoder, encode_column, read_vocabulary
-from forkcast.llm.words import mix, ragged
+from forkcast.llm.bpe import ENCODED_BYTES, TextEncoder, WordEncoder, read_vocabulary
+from forkcast.llm.words import mix, ragged, slices_by_bytes
 
 END_ID = 1
 # Key of rows without a doc_id.
@@ -104,7 +105,7 @@ def library_encoder(vocabulary: str) -> WordEncoder:
         ends[[i for token, i in tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
 
     def one_by_one(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
+        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64), np.array(list(map(len, ids)), np.int64)
 
     def in_lines(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -129,35 +130,41 @@ def _ids_uri(folder: str, file: int) -> str:
     return f"{folder}/ids/{file >> 12:06d}-{file & 4095:04d}.ids"
 
 
-def _write_ids(folder: str):
-    """Write sorted documents to files; a file is numbered by its task and by its place among the task's files."""
+def _write_ids(folder: str, vocabulary: Broadcast[str]):
+    """Encode sorted documents and write their ids to files as they come.
+
+    A file is numbered by its task and by its place among the task's files.
+    """
+    end = np.array([END_ID], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, start, held = TaskContext.get().partitionId() << 12, 0, []
+        encoder = TextEncoder(library_encoder(vocabulary.value))
+        file, start = TaskContext.get().partitionId() << 12, 0
         last, copy = object(), 0
-
-        def close() -> None:
-            files.write_atomically(_ids_uri(folder, file), lambda stream: [stream.write(x) for x in held])
-
-        for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                data = ids.as_buffer()
-                if held and 4 * start + data.size > FILE_BYTES:
-                    close()
-                    file, start, held = file + 1, 0, []
-                copy = copy + 1 if doc_id == last else 0
-                last = doc_id
-                rows.append((doc_id, copy, file, start, data.size // 4))
-                held.append(data.to_pybytes())
-                start += data.size // 4
-            columns = list(zip(*rows)) or [()] * 5
-            types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "copy", "file", "start", "n_tokens"]
-            )
-        if held:
-            close()
+        with ExitStack() as stack:
+            stream = None
+            for batch in batches:
+                for part in slices_by_bytes(batch, "text", ENCODED_BYTES):
+                    rows = []
+                    ids, first = encoder(part.column("text"))
+                    data = memoryview(ids.astype("<u4")).cast("B")
+                    for doc_id, a, b in zip(part.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist()):
+                        size = b - a + 1
+                        if start and 4 * (start + size) > FILE_BYTES:
+                            stack.close()
+                            file, start = file + 1, 0
+                        if not start:
+                            stream = stack.enter_context(files.new_file(_ids_uri(folder, file)))
+                        copy = copy + 1 if doc_id == last else 0
+                        last = doc_id
+                        rows.append((doc_id, copy, file, start, size))
+                        stream.write(data[4 * a : 4 * b])
+                        stream.write(end)
+                        start += size
+                    types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "copy", "file", "start", "n_tokens"]
+                    )
 
     return run
 
@@ -166,17 +173,14 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str) -> Non
     """Encode every text with the ``tokenizers`` library, append ``END_ID``, and write ids and index to a new folder.
 
     Null and empty texts have the end id only. Rows with null ``doc_id`` come first, as document ``NULL_ID``. Repeated rows are
-    stored each. Every ``doc_id`` lies within one task, whose memory holds one file of ids at most.
+    stored each. Every ``doc_id`` lies within one task; ids are written as they come, so memory does not depend on their number.
     """
     spark = docs.sparkSession
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
     keyed = docs.select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id"), "text")
     # Texts are sorted before they are encoded: to find the ranges, Spark reads its input twice.
     ordered = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encoded = encode_column(ordered, lambda: library_encoder(vocabulary.value))
-    end = F.unhex(F.lit(np.array([END_ID], "<u4").tobytes().hex()))
-    ended = encoded.select("doc_id", F.concat("ids", end).alias("ids"))
-    ended.mapInArrow(_write_ids(folder), SLOTS).write.parquet(f"{folder}/keys")
+    ordered.mapInArrow(_write_ids(folder, vocabulary), SLOTS).write.parquet(f"{folder}/keys")
     slots_table = spark.read.parquet(f"{folder}/keys")
     # One row for each file of ids.
     sizes = sorted(slots_table.groupBy("file").agg(F.sum("n_tokens"), F.count("*")).collect())

@@ -104,6 +104,13 @@ def train(bags: list[np.ndarray], shares: list[np.ndarray], labels: np.ndarray,
     return vectors @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0])
 
 
+def _lowest(rows: DataFrame, per_label: int) -> DataFrame:
+    """The ``label`` and text ``hash`` of the first different texts of each label, in order of their hashes."""
+    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    known = rows.where("label in (0, 1)").select(F.col("label").cast("int").alias("label"), "hash").distinct()
+    return known.withColumn("place", place).where(F.col("place") <= per_label).select("label", "hash")
+
+
 def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> Model:
     """Train on columns ``text`` and ``label`` (0 or 1; other rows are left out).
 
@@ -111,11 +118,19 @@ def fit_toxicity(labelled: DataFrame, per_label: int = 1500) -> Model:
     bounded sample whatever the table's size, and copies of a text count once. Without texts of both labels all scores are those of the label seen,
     or one half.
     """
-    rows = labelled.where("label in (0, 1)").select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("hash"))
-    # Chosen by hash alone, so that no texts are moved to tell copies apart.
-    place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
-    chosen = rows.select("label", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_label)
-    sample = rows.join(F.broadcast(chosen), ["label", "hash"], "left_semi").distinct().orderBy("label", "hash", "text")
+    rows = labelled.select("text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("hash"))
+    return _fit(rows.join(F.broadcast(_lowest(rows, per_label)), ["label", "hash"], "left_semi"))
+
+
+def fit_labelled_documents(docs: DataFrame, labels: DataFrame, per_label: int = 1500) -> Model:
+    """``fit_toxicity`` for labels in a table of their own (``doc_id``, ``label``), without moving any texts but the sample."""
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    chosen = _lowest(texts.select("doc_id", "hash").join(labels, "doc_id"), per_label)
+    return _fit(texts.join(F.broadcast(chosen), "hash"))
+
+
+def _fit(sample: DataFrame) -> Model:
+    sample = sample.select("label", "hash", "text").distinct().orderBy("label", "hash", "text")
     seen = sample.mapInArrow(_bags, "label int, bag binary, counts binary").collect()
     labels = np.array([r.label for r in seen], np.int64)
     if len(set(labels.tolist())) < 2:

@@ -100,6 +100,15 @@ def test_copies_of_a_labelled_text_count_once(spark):
     assert all(np.array_equal(a, b) for a, b in zip(once, often))
 
 
+def test_labels_in_their_own_table_give_the_same_model(spark):
+    r = random.Random(8)
+    rows = [(k, sentence(r, 20), k % 2) for k in range(60)] + [(60, None, 1), (61, "x", None)]
+    together = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    docs = table(spark, [row[:2] for row in rows] + [(None, "a")])
+    apart = toxicity.fit_labelled_documents(docs, together.select("doc_id", "label"), per_label=20)
+    assert all(np.array_equal(a, b) for a, b in zip(apart, toxicity.fit_toxicity(together, per_label=20)))
+
+
 def test_toxicity_without_both_labels(spark):
     one_kind = spark.createDataFrame([("a b c", 1)], "text string, label int")
     docs = table(spark, [(1, "some text"), (2, None)])

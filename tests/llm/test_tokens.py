@@ -43,6 +43,8 @@ def test_bpe_equals_library(spark, word_bpe):
         want[(i, np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False))] += 1
     got = bpe.decode(bpe.encode(table(spark, rows), word_bpe), word_bpe)
     assert Counter((r.doc_id, bytes(r.ids), r.text) for r in got.collect()) == want
+    once = bpe.round_trip(table(spark, rows), word_bpe)
+    assert Counter((r.doc_id, bytes(r.ids), r.text) for r in once.collect()) == want
     assert bpe.round_trip_digests(table(spark, rows).where("false"), word_bpe).collect() == []
 
 
