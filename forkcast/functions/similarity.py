@@ -47,20 +47,3 @@ def similarity(a: Column, b: Column) -> Column:
     """``100 * 2 * LCS / (len a + len b)`` as a double; 0 when both strings are empty."""
     total = F.length(a) + F.length(b)
     return F.when(total > 0, F.lit(200.0) * lcs_length_udf(a, b) / total).otherwise(F.lit(0.0))
-
-
-def length_band(length: Column, cutoff: float) -> tuple[Column, Column]:
-    """Lengths a partner string must have for the similarity to be able to reach ``cutoff``.
-
-    The similarity is at most ``200 * min(la, lb) / (la + lb)``, so with f = cutoff / 200 a partner length
-    lies in [la * f / (1 - f), la * (1 - f) / f]. The band is widened by one on each side against rounding.
-    """
-    f = cutoff / 200.0
-    if f <= 0:
-        raise ValueError("cutoff must be positive")
-    lo_factor = f / (1.0 - f) if f < 1 else 1.0
-    hi_factor = (1.0 - f) / f
-    lo = F.greatest(F.lit(0), F.floor(length * F.lit(lo_factor)).cast("int") - 1)
-    hi = F.ceil(length * F.lit(hi_factor)).cast("int") + 1
-    return lo, hi
-

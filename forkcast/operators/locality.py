@@ -1,20 +1,24 @@
 """Locality resolution: match request locations to the catalog's locality inventory.
 
 Exact matches are a plain equi-join on the trimmed lower-case text. Only the distinct texts left over are
-fuzzy-scored, and only against localities that could reach the similarity cutoff: candidates come from an
-equi-join on admissible lengths and, when they are many, must also share a rare character (prefix
-filtering), so no cross join is formed and the best match above the cutoff is still exact.
+fuzzy-scored, in passes at falling cutoffs. A high cutoff admits few partners, and most misspellings are settled there;
+only texts without a partner that close go on to the next, wider pass. Within a pass, candidates come from an equi-join
+on rare characters (prefix filtering), so no cross join is formed and the best match is the one that scoring all pairs
+would find.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.config import MatchingConfig
 from forkcast.functions.numbers import round_places
-from forkcast.functions.similarity import length_band, similarity
+from forkcast.functions.similarity import similarity
 from forkcast.functions.text import clean_text, key_text, title_case
+from forkcast.session import cut_lineage
 
 
 def inventory(catalog: DataFrame) -> DataFrame:
@@ -35,75 +39,67 @@ def exact_matches(requests: DataFrame, inv: DataFrame) -> DataFrame:
     )
 
 
-def _char_tokens(df: DataFrame, col: str) -> DataFrame:
-    """One row per character occurrence of ``col``: (text, char, n) for the n-th occurrence of char.
+# Similarities at which passes of the fuzzy search stop, before the last one at the configured cutoff.
+PASS_CUTOFFS = (85.0, 70.0)
+
+
+def character_tokens(strings: DataFrame) -> DataFrame:
+    """``text`` and ``tokens``: a token for the n-th occurrence of each character, those that few strings have first.
 
-    The multiset of these tokens bounds the LCS of two texts: a common subsequence pairs equal characters,
-    so its length is at most the number of shared tokens.
+    Equal characters pair up in a common subsequence, so it is at most as long as the number of shared tokens.
     """
-    chars = F.regexp_extract_all(F.col(col), F.lit(r"(?s)(.)"), 1)
-    numbered = F.transform(
-        chars, lambda c, i: F.struct(c.alias("ch"), F.size(F.filter(F.slice(chars, 1, i + 1), lambda x: x == c)).alias("n"))
-    )
-    return df.select(col, F.explode(numbered).alias("_tok")).select(col, "_tok.ch", "_tok.n")
+    chars = strings.select("text").distinct().select("text", F.explode(F.regexp_extract_all("text", F.lit(r"(?s)(.)"), 1)).alias("ch"))
+    counted = chars.groupBy("text", "ch").agg(F.count(F.lit(1)).alias("n"))
+    numbered = F.transform(F.sequence(F.lit(1), F.col("n").cast("int")), lambda n: F.concat("ch", n.cast("string")))
+    tokens = counted.select("text", F.explode(numbered).alias("token"))
+    spread = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("strings"))
+    ordered = F.array_sort(F.collect_list(F.struct("strings", "token")))
+    return tokens.join(spread, "token").groupBy("text").agg(F.transform(ordered, lambda t: t["token"]).alias("tokens"))
 
 
-def _prefix_tokens(tokens: DataFrame, col: str, freq: DataFrame, cutoff: float) -> DataFrame:
-    """Each text's rarest tokens, as many as needed so that two texts able to reach the cutoff share one.
+def _rarest(tokens: Column, cutoff: float) -> Column:
+    """So many of a text's rarest tokens that any two texts as similar as the cutoff have one of them in common.
 
-    With f = cutoff / 200 a pair needs at least f * (la + lb) shared tokens, and a partner of a text of
-    length l is at least l * f / (1 - f) long, so every pair of a text needs at least
-    floor(l * f / (1 - f)) shared tokens. Two token sets sharing a tokens have a common token among their
-    first (size - a + 1) tokens in any fixed order (prefix filtering); rarest-first keeps prefixes selective.
+    With f = cutoff / 200, such a pair shares at least f * (la + lb) tokens, and a partner of a text of length l is
+    at least l * f / (1 - f) long, so every pair of a text shares at least floor(l * f / (1 - f)) tokens. Two
+    token lists in the same order that share s tokens have a common one among their first (size - s + 1).
     """
     f = cutoff / 200.0
-    need = F.floor(F.length(F.col(col)) * F.lit(f / (1.0 - f)))
-    keep = F.length(F.col(col)) - need + F.lit(1)
-    ordered = tokens.join(freq, ["ch", "n"])
-    w = Window.partitionBy(col).orderBy("_freq", "ch", "n")
-    return ordered.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= keep).select(col, "ch", "n")
-
+    shared = F.floor(F.size(tokens) * F.lit(f / (1.0 - f))).cast("int")
+    return F.slice(tokens, F.lit(1), F.size(tokens) - shared + 1)
 
-# Above this many length-compatible pairs, pairs are further pruned by prefix filtering before scoring.
-PREFIX_FILTER_MIN_PAIRS = 2_000_000
 
+def candidate_pairs(texts: DataFrame, keys: DataFrame, cutoff: float) -> DataFrame:
+    """Pairs of ``texts`` (_t, tokens) and ``keys`` (locality_key, first_pos, key_tokens) whose characters allow the cutoff.
 
-def _prefix_candidates(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataFrame:
-    """(text, key) pairs sharing a token among their rarest-first prefixes."""
-    text_tokens = _char_tokens(texts, "_t")
-    key_tokens = _char_tokens(inv.select("locality_key"), "locality_key")
-    freq = (
-        text_tokens.select("ch", "n").unionByName(key_tokens.select("ch", "n"))
-        .groupBy("ch", "n").agg(F.count(F.lit(1)).alias("_freq"))
-    )
-    t_prefix = _prefix_tokens(text_tokens, "_t", freq, cutoff)
-    k_prefix = _prefix_tokens(key_tokens, "locality_key", freq, cutoff)
-    return t_prefix.join(k_prefix, ["ch", "n"]).select("_t", "locality_key").distinct()
+    Every pair that reaches the cutoff is among them, once.
+    """
+    left = texts.withColumn("_rare", _rarest(F.col("tokens"), cutoff)).withColumn("_token", F.explode("_rare"))
+    right = keys.withColumn("_key_rare", _rarest(F.col("key_tokens"), cutoff)).withColumn("_token", F.explode("_key_rare"))
+    # A pair meets at each rare token it shares and counts at the first.
+    once = F.col("_token") == F.get(F.array_intersect("_rare", "_key_rare"), 0)
+    shared = F.size(F.array_intersect("tokens", "key_tokens"))
+    enough = 200.0 * shared >= F.lit(cutoff) * (F.size("tokens") + F.size("key_tokens"))
+    return left.join(right, "_token").where(once & enough).select("_t", "locality_key", "first_pos")
 
 
 def best_fuzzy_partner(texts: DataFrame, inv: DataFrame, cutoff: float) -> DataFrame:
-    """For each distinct text ``_t``: the most similar locality key able to reach the cutoff, ties to first_pos.
-
-    Candidate pairs must have compatible lengths (an equi-join on admissible partner lengths). When there
-    are many, they must also share a token among their rarest-first prefixes. Both tests only drop pairs
-    that cannot reach the cutoff, so the best partner above it is exact. Texts without any possible
-    partner get no row.
-    """
-    lo, hi = length_band(F.length("_t"), cutoff)
-    probes = texts.select("_t", F.explode(F.sequence(lo, hi)).alias("_len"))
-    keys = inv.select("locality_key", "first_pos", F.length("locality_key").alias("_len"))
-    band = probes.join(keys, "_len").drop("_len")
-    if band.count() > PREFIX_FILTER_MIN_PAIRS:
-        band = band.join(_prefix_candidates(texts, inv, cutoff), ["_t", "locality_key"], "left_semi")
-    # Scoring pairs is Python work: spread the pairs over all cores rather than the few partitions a small
-    # shuffle would be coalesced into.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    pairs = band.repartition(cores, "_t").select(
-        "_t", "locality_key", "first_pos", similarity(F.col("_t"), F.col("locality_key")).alias("_sim")
-    )
-    return pairs.groupBy("_t").agg(
-        F.max_by(F.struct("locality_key", "_sim"), F.struct("_sim", -F.col("first_pos"))).alias("_best")
-    ).select("_t", F.col("_best.locality_key").alias("_best_key"), F.col("_best._sim").alias("_best_sim"))
+    """For each distinct text ``_t`` with a locality key at least as similar as the cutoff: the most similar one, ties to
+    first_pos, as ``_best_key`` and ``_best_sim``. Other texts get no row."""
+    names = texts.select(F.col("_t").alias("text")).union(inv.select("locality_key"))
+    tokens = cut_lineage(character_tokens(names))
+    left = texts.join(tokens, texts["_t"] == tokens["text"]).select("_t", "tokens")
+    keys = inv.join(tokens, inv["locality_key"] == tokens["text"]).select("locality_key", "first_pos", F.col("tokens").alias("key_tokens"))
+    settled = []
+    for level in [*(c for c in PASS_CUTOFFS if c > cutoff), cutoff]:
+        # Dealt out by text, as scoring is Python work.
+        pairs = candidate_pairs(left, keys, level).repartition("_t").withColumn("_sim", similarity(F.col("_t"), F.col("locality_key")))
+        best = pairs.where(F.col("_sim") >= level).groupBy("_t").agg(
+            F.max_by(F.struct("locality_key", "_sim"), F.struct("_sim", -F.col("first_pos"))).alias("_best")
+        )
+        settled.append(cut_lineage(best.select("_t", F.col("_best.locality_key").alias("_best_key"), F.col("_best._sim").alias("_best_sim"))))
+        left = left.join(settled[-1], "_t", "left_anti")
+    return reduce(DataFrame.unionAll, settled)
 
 
 def fuzzy_matches(requests: DataFrame, inv: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import brute
 from pyspark.sql import functions as F
 
 from forkcast.config import MatchingConfig
+from forkcast.operators import locality
 from forkcast.operators.locality import fuzzy_matches
 
 KEYS = ["axbxc", "lindaldre junction", "savwen junction", "5th block", "hsr layout", "mg road", "aa", "zz top",
@@ -51,12 +53,19 @@ def test_empty_inventory(spark):
     assert [(r.locality, r.confidence) for r in got] == [("Old Town", 0.0)]
 
 
-def test_prefix_filtered_path_equals_all_pairs(spark, monkeypatch):
-    from forkcast.operators import locality
-
-    monkeypatch.setattr(locality, "PREFIX_FILTER_MIN_PAIRS", 0)
+def test_few_pairs_are_scored_and_none_is_missed(spark):
+    """All pairs as similar as a cutoff are candidates, once each, and at a high cutoff hardly any others."""
     rnd = random.Random(5)
-    alphabet = "abcdefgh ij"
-    keys = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 12))).strip() or "k" for _ in range(50)})
-    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 14))) for _ in range(150)] + ["aybyc"]
-    assert _run(spark, keys + ["axbxc"], texts) == _expected(keys + ["axbxc"], texts)
+    keys = sorted({" ".join("".join(rnd.choice("abcdefghijklmnopqrst") for _ in range(rnd.randint(3, 8))) for _ in range(2)) for _ in range(120)})
+    texts = sorted({k[:at] + k[at + 1 :] for k in keys[::2] for at in (2, 5)} | {"aaaa", "a", "zzz", "b" * 3000})
+    tokens = locality.character_tokens(spark.createDataFrame([(x,) for x in keys + texts], "text string")).collect()
+    tokens = {r.text: r.tokens for r in tokens}
+    left = spark.createDataFrame([(t, tokens[t]) for t in texts], "_t string, tokens array<string>")
+    right = spark.createDataFrame([(k, i, tokens[k]) for i, k in enumerate(keys)], "locality_key string, first_pos long, key_tokens array<string>")
+    shares = []
+    for cutoff in (85.0, 70.0, 60.0):
+        got = Counter((r._t, r.locality_key) for r in locality.candidate_pairs(left, right, cutoff).collect())
+        similar = {(t, k) for t in texts for k in keys if 200 * brute.lcs(t, k) / (len(t) + len(k)) >= cutoff}
+        assert similar <= set(got) and set(got.values()) == {1}
+        shares.append(len(got) / (len(texts) * len(keys)))
+    assert shares[0] < 0.02 and shares == sorted(shares)
