@@ -19,6 +19,14 @@ def digits_number(c: Column) -> Column:
     return F.when(s.rlike(r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"), s.try_cast("double"))
 
 
+def first_number(c: Column) -> Column:
+    """The first number of a text: digits with commas between them, and decimals if a dot and digits follow; else null.
+
+    So ``4.1/5`` reads 4.1, ``1,200 INR`` reads 1200 and ``Rs. 500`` reads 500.
+    """
+    return F.regexp_replace(F.regexp_extract(c, r"[0-9][0-9,]*(\.[0-9]+)?", 0), ",", "").try_cast("double")
+
+
 def clamp(c: Column, lo: float, hi: float) -> Column:
     """Bound a value to [lo, hi]; null stays null."""
     return F.when(c.isNotNull(), F.greatest(F.lit(float(lo)), F.least(F.lit(float(hi)), c)))

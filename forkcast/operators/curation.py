@@ -8,7 +8,7 @@ million times costs one row per map task, not one hot reducer.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,21 +65,26 @@ def _as_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-def _as_number(c: Column, dtype: T.DataType) -> Column:
-    """Numbers from text go through the digit filter; typed numbers keep their magnitude (the filter drops signs)."""
-    if isinstance(dtype, T.StringType):
-        return digits_number(c)
-    if isinstance(dtype, T.NumericType):
-        return F.abs(nan_to_null(c.cast("double")))
-    return digits_number(c.cast("string"))
+NumberReader = Callable[[Column], Column]
 
 
-def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]] = RAW_ALIASES) -> DataFrame:
-    """Canonical raw fields, uncleaned: text fields as text ('' when every alias is missing), numbers parsed.
+def _number_parser(read_number: NumberReader) -> Callable[[Column, T.DataType], Column]:
+    """Texts go through ``read_number``; typed numbers keep their magnitude (text has no signs either)."""
+
+    def parse(c: Column, dtype: T.DataType) -> Column:
+        return F.abs(nan_to_null(c.cast("double"))) if isinstance(dtype, T.NumericType) else read_number(c.cast("string"))
+
+    return parse
+
+
+def resolve_aliases(
+    df: DataFrame, aliases: Mapping[str, Sequence[str]] = RAW_ALIASES, read_number: NumberReader = digits_number
+) -> DataFrame:
+    """Canonical raw fields, uncleaned: text fields as text ('' when every alias is missing), numbers read by ``read_number``.
 
     Keeps ``source_pos``. ``source_id`` is the source id as text, or null when the layout has none.
     """
-    empty = F.lit("")
+    empty, number = F.lit(""), _number_parser(read_number)
     return df.select(
         F.col("source_pos"),
         first_present(df, aliases["restaurant_id"], _as_text).cast("string").alias("source_id"),
@@ -87,8 +92,8 @@ def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]] = RAW_AL
         first_present(df, aliases["location_city"], _as_text, empty).alias("location_city"),
         first_present(df, aliases["locality"], _as_text, empty).alias("locality"),
         first_present(df, aliases["cuisines"], _as_text, empty).alias("cuisines"),
-        first_present(df, aliases["rating"], _as_number).cast("double").alias("rating"),
-        first_present(df, aliases["avg_cost_for_two"], _as_number).cast("double").alias("avg_cost_for_two"),
+        first_present(df, aliases["rating"], number).cast("double").alias("rating"),
+        first_present(df, aliases["avg_cost_for_two"], number).cast("double").alias("avg_cost_for_two"),
     )
 
 
@@ -136,12 +141,19 @@ def has_text(c: Column) -> Column:
     return F.length(strip_ws(F.coalesce(c, F.lit("")))) > 0
 
 
-def curate(positioned: DataFrame, aliases: Mapping[str, Sequence[str]] = RAW_ALIASES, prefix: str = ID_PREFIX) -> DataFrame:
+def curate(
+    positioned: DataFrame,
+    aliases: Mapping[str, Sequence[str]] = RAW_ALIASES,
+    prefix: str = ID_PREFIX,
+    read_number: NumberReader = digits_number,
+) -> DataFrame:
     """Raw positioned listings to the catalog with ``source_pos`` and ``locality_key`` kept for later jobs.
 
+    Ratings and costs given as text are read by ``read_number``: all their digits, or ``first_number``.
+
     Incomplete rows are dropped before the text is cleaned, on the equivalent test of the trimmed raw text.
     """
-    resolved = resolve_aliases(positioned, aliases)
+    resolved = resolve_aliases(positioned, aliases, read_number)
     complete = resolved.where(has_text(F.col("name")) & has_text(F.col("location_city")))
     kept = dedupe_keep_first(clean_listings(complete, prefix))
     return kept.select(*CATALOG_COLUMNS, "source_pos", key_text(F.col("locality")).alias("locality_key"))

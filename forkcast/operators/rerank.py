@@ -21,15 +21,12 @@ from forkcast.operators.ranking import first_tag_title, venue_columns
 
 ROUTE_EMPTY, ROUTE_DETERMINISTIC, ROUTE_MODEL = "empty", "deterministic", "model"
 
-REPLY_SCHEMA = T.StructType(
-    [
-        T.StructField("request_id", T.LongType()),
-        T.StructField("model_version", T.StringType()),
-        T.StructField("reply", T.StringType()),
-        T.StructField("error", T.StringType()),
-        T.StructField("replied_at", T.TimestampType()),
-    ]
-)
+REPLY_FIELDS = [
+    T.StructField("model_version", T.StringType()),
+    T.StructField("reply", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("replied_at", T.TimestampType()),
+]
 
 
 def candidate_counts(requests: DataFrame, shortlist: DataFrame) -> DataFrame:
@@ -104,9 +101,12 @@ def batch_complete(
     prompts: DataFrame,
     client_factory: Callable[[], Callable[[str], str]],
     model_version: str,
+    key: str = "request_id",
 ) -> DataFrame:
     """Send each prompt to the model; one client per task, a failure only affects its own row.
 
+    Replies carry the column ``key`` of their prompt.
+
     If a client cannot be created, its task's rows all say why and have no reply.
 
     Replies should be written to a table before use: tasks can be retried, and a model need not answer the
@@ -134,7 +134,7 @@ def batch_complete(
                 stamps.append(datetime.now(timezone.utc))
             yield pd.DataFrame(
                 {
-                    "request_id": batch["request_id"].astype("int64"),
+                    key: batch[key],
                     "model_version": model_version,
                     "reply": replies,
                     "error": errors,
@@ -142,7 +142,8 @@ def batch_complete(
                 }
             )
 
-    return prompts.select("request_id", "prompt").mapInPandas(run, REPLY_SCHEMA)
+    schema = T.StructType([T.StructField(key, prompts.schema[key].dataType), *REPLY_FIELDS])
+    return prompts.select(key, "prompt").mapInPandas(run, schema)
 
 
 def replies_of_version(model_replies: DataFrame, model_version: str) -> DataFrame:
@@ -189,22 +190,27 @@ def _pick_ok(p: Column, cfg: RerankConfig) -> Column:
     )
 
 
-def check_replies(replies: DataFrame, arrays: DataFrame, cfg: RerankConfig = RerankConfig()) -> DataFrame:
-    """Per reply: ``shape_ok`` (one object, array of well-formed picks), ``valid`` (shape and only shortlist
-    ids), ``picks`` (count when valid) and the extracted ``_picks`` array.
+def read_picks(replies: DataFrame, cfg: RerankConfig = RerankConfig()) -> DataFrame:
+    """Add the extracted ``_picks`` array and ``shape_ok``: one object with an array of well-formed picks.
 
     The text is parsed once, wrapped in brackets so that trailing text or a second value fails to parse,
     and each pick's fields are extracted once; the checks then read plain struct fields.
     """
-    joined = replies.join(arrays.select("request_id", "candidate_ids"), "request_id")
-    parsed = joined.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("reply"), F.lit("]"))))
+    parsed = replies.withColumn("_wrapped", F.try_parse_json(F.concat(F.lit("["), F.col("reply"), F.lit("]"))))
     raw = parsed.withColumn("_raw_picks", _one_object_picks(F.col("_wrapped"))).drop("_wrapped")
     picks = raw.withColumn("_picks", F.transform("_raw_picks", _pick_fields)).drop("_raw_picks")
     shape_ok = F.coalesce(F.col("_picks").isNotNull() & F.forall("_picks", lambda p: _pick_ok(p, cfg)), F.lit(False))
+    return picks.withColumn("shape_ok", shape_ok)
+
+
+def check_replies(replies: DataFrame, arrays: DataFrame, cfg: RerankConfig = RerankConfig()) -> DataFrame:
+    """Per reply: ``shape_ok`` and ``_picks`` (see ``read_picks``), ``valid`` (shape and only shortlist ids) and
+    ``picks`` (count when valid)."""
+    picks = read_picks(replies.join(arrays.select("request_id", "candidate_ids"), "request_id"), cfg)
     known = F.coalesce(
         F.forall("_picks", lambda p: F.array_contains(F.col("candidate_ids"), p["restaurant_id"])), F.lit(False)
     )
-    out = picks.withColumn("shape_ok", shape_ok).withColumn("valid", F.col("shape_ok") & known)
+    out = picks.withColumn("valid", F.col("shape_ok") & known)
     return out.withColumn("picks", F.when(F.col("valid"), F.size("_picks").cast("int")))
 
 

@@ -32,8 +32,9 @@ from forkcast.operators.requests import accepted, budget_band as band_expr, budg
 from forkcast.operators.requests import distinct_requests, rejected, validate
 from forkcast.plans import recommend as REC
 from forkcast.plans import retrieval as RET
-from forkcast.session import run_dir
+from forkcast.session import CATALOG_DIR_CONF, run_dir
 from forkcast.sources import io
+from forkcast.sources.releases import published_catalog
 from forkcast.sources.tables import read_table, table_path, with_source_pos
 
 MATCHING = MatchingConfig()
@@ -65,12 +66,21 @@ def mixed_positioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_catalog(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    """The curated catalog of the scraped layout, written once and read back for reuse within a job."""
-    return materialize(spark, C.curate(raw_positioned(spark, data_dir)), job, "catalog")
+    """The catalog published in the folder that ``forkcast.catalog.dir`` names, else that of the scraped layout.
+
+    The latter is curated anew, written once and read back for reuse within the job.
+    """
+    return _published(spark) or materialize(spark, C.curate(raw_positioned(spark, data_dir)), job, "catalog")
 
 
 def local_catalog(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return materialize(spark, C.curate(local_positioned(spark, data_dir)), job, "catalog")
+    """Like ``raw_catalog``, from the typed layout."""
+    return _published(spark) or materialize(spark, C.curate(local_positioned(spark, data_dir)), job, "catalog")
+
+
+def _published(spark: SparkSession) -> DataFrame | None:
+    folder = spark.conf.get(CATALOG_DIR_CONF, None)
+    return published_catalog(spark, folder) if folder else None
 
 
 def validated_requests(spark: SparkSession, data_dir: str) -> DataFrame:

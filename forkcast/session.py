@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "forkcast.output.dir"
+# Folder of a published catalog, which jobs then use instead of curating the raw listings.
+CATALOG_DIR_CONF = "forkcast.catalog.dir"
 
 
 def build_session(

@@ -61,7 +61,7 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="")
 
 
-def _source_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -98,7 +98,7 @@ def ingest_snapshot(
 ) -> DataFrame:
     """Copy a source table unchanged to ``snapshot_dir/data`` (replacing an earlier snapshot) and write its
     manifest as JSON beside it. A missing source fails instead of landing an empty snapshot."""
-    if not _source_exists(spark, source_path):
+    if not path_exists(spark, source_path):
         raise FileNotFoundError(f"snapshot source does not exist: {source_path}")
     source = spark.read.format(source_format).load(source_path)
     data_dir = f"{snapshot_dir.rstrip('/')}/data"
