@@ -26,12 +26,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.words import Words, mix, ragged, shingles, slices_by_bytes
-from forkcast.session import cut_lineage
+from forkcast.session import store_table
 
 # Hash functions. A passage with changed words is missed only if under each of them its lowest shingle was changed or also
 # stands elsewhere in a still earlier document.
 FUNCTIONS = 4
 POSITION_BITS = 28
+BLOCK_BITS = 4
+# The numbers below 4096 with their twelve bits in reverse order.
+REVERSED = np.array([int(f"{k:012b}"[::-1], 2) for k in range(1 << 12)], np.uint64)
+
+
+def _scattered(positions: np.ndarray) -> np.ndarray:
+    """Positions with the bits of their block number in reverse order. Applied twice, this gives the positions back."""
+    block = positions >> np.uint64(BLOCK_BITS)
+    reverse = REVERSED[block & np.uint64(4095)] << np.uint64(12) | REVERSED[block >> np.uint64(12)]
+    return reverse << np.uint64(BLOCK_BITS) | positions & np.uint64((1 << BLOCK_BITS) - 1)
 
 
 def compact_windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,8 +50,9 @@ def compact_windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple
     Goes down the Cartesian trees of all texts level by level: a window's lowest position splits it in two.
     """
     low_bits = np.uint64((1 << POSITION_BITS) - 1)
-    # The lowest packed value also tells its position; of equal values the first counts.
-    packed = (values & ~low_bits) | np.arange(len(values), dtype=np.uint64)
+    # The lowest packed value also tells its position. Of equal values the first of a block counts, and of blocks one that
+    # splits the window well: one word repeated a million times would otherwise make a tree as deep.
+    packed = (values & ~low_bits) | _scattered(np.arange(len(values), dtype=np.uint64))
     begin, end = first[:-1], first[1:]
     found = []
     while True:
@@ -51,7 +62,7 @@ def compact_windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple
             break
         counts = end - begin
         lowest = np.minimum.reduceat(packed[ragged(begin, counts)], np.cumsum(counts) - counts)
-        at = (lowest & low_bits).astype(np.int64)
+        at = _scattered(lowest & low_bits).astype(np.int64)
         found.append((at, begin, end))
         begin, end = np.concatenate([begin, at + 1]), np.concatenate([at, end])
     if not found:
@@ -247,11 +258,11 @@ def repeated_passages(
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     length = min_words - shingle_words + 1
-    windows = texts.mapInArrow(
-        _window_batches(shingle_words, length), "value long, doc_id long, at int, before int, after int"
+    windows = store_table(
+        texts.mapInArrow(_window_batches(shingle_words, length), "value long, doc_id long, at int, before int, after int")
     )
     # Stored, so that the join below reads both sides by value alone and Spark can split frequent values.
-    firsts = cut_lineage(
+    firsts = store_table(
         windows.groupBy("value")
         .agg(F.min(F.struct("doc_id", "at", "before", "after")).alias("there"), F.max("doc_id").alias("last"))
         .where("there.doc_id < last")
@@ -264,8 +275,8 @@ def repeated_passages(
         return F.least(F.col(own + side), F.col(other + side) + slack)
 
     # Windows of every document that has a repeated value, the first one included.
-    met = cut_lineage(windows.join(firsts, "value"))
-    sequences = cut_lineage(
+    met = store_table(windows.join(firsts, "value"))
+    sequences = store_table(
         texts.dropDuplicates(["doc_id"])
         .join(met.select("doc_id").distinct(), "doc_id")
         .mapInArrow(_shingle_batches(shingle_words), "doc_id long, shingles binary")
@@ -288,7 +299,7 @@ def repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("at", "before", "after")).alias("windows"))
     )
-    whole = cut_lineage(
+    whole = store_table(
         sequences.join(around, "doc_id").mapInArrow(_part_batches(length), "part long, doc_id long, at int")
     )
     first_whole = (
@@ -310,7 +321,7 @@ def repeated_passages(
             (F.col("there.at") + length).alias("other_end"),
         )
     )
-    candidates = cut_lineage(
+    candidates = store_table(
         aligned.union(exact).groupBy("doc_id", "source").agg(
             F.collect_set("shift").alias("shifts"),
             *(f(c).alias(c) for f, c in ((F.min, "begin"), (F.max, "end"), (F.min, "other_begin"), (F.max, "other_end"))),

@@ -147,3 +147,17 @@ def test_empty_tables(spark):
     nothing = table(spark, corpus()).where("false")
     for result in (simhash.simhash_groups(nothing), simhash.one_per_group(nothing), passages.repeated_passages(nothing), passages.cut_repeated_passages(nothing)):
         assert result.collect() == []
+
+
+def test_one_word_repeated_a_million_times_takes_no_deep_tree():
+    import time
+
+    import numpy as np
+
+    n, length = 1_000_000, 46
+    began = time.process_time()
+    at, begin, end = passages.compact_windows(np.full(n, 7 << 40, np.uint64), np.array([0, n]), length)
+    assert time.process_time() - began < 20
+    # The windows hold every part of the least length once.
+    inside = np.minimum(at, end - length) - np.maximum(begin, at - length + 1) + 1
+    assert inside.sum() == n - length + 1
