@@ -79,6 +79,16 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
+def store_table(df):
+    """Write a DataFrame as a Parquet table under the output root and continue from the stored copy.
+
+    For large intermediate tables: columns are compressed, and later steps read only those they need.
+    """
+    path = run_dir(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of one job, so runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
