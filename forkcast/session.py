@@ -79,16 +79,30 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def store_table(df):
-    """Write a DataFrame as a Parquet table under the output root and continue from the stored copy.
-
-    For large intermediate tables: columns are compressed, and later steps read only those they need.
-    """
-    path = run_dir(df.sparkSession, "tables")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of one job, so runs never overwrite each other."""
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+class WorkTables:
+    """Large intermediate tables of one run, as Parquet in a new folder of the output root.
+
+    Unlike checkpoints they are compressed, and later steps read only the columns they need. ``drop`` deletes a table that
+    no later step reads; only tables stored by the same object can be dropped.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self._spark, self._folder, self._names = spark, run_dir(spark, job), set()
+
+    def store(self, name: str, df):
+        """Write a DataFrame and continue from the stored copy."""
+        df.write.parquet(f"{self._folder}/{name}")
+        self._names.add(name)
+        # Spark deletes the shuffle files of a finished job once the driver's JVM has collected its garbage.
+        self._spark.sparkContext._jvm.System.gc()
+        return self._spark.read.schema(df.schema).parquet(f"{self._folder}/{name}")
+
+    def drop(self, name: str) -> None:
+        self._names.remove(name)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
