@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm.words import Words, mix, ragged, shingles, slices_by_bytes
-from forkcast.session import store_table
+from forkcast.session import WorkTables
 
 # Hash functions. A passage with changed words is missed only if under each of them its lowest shingle was changed or also
 # stands elsewhere in a still earlier document.
@@ -256,17 +256,20 @@ def repeated_passages(
     documents have a row for each. Null, empty and short texts have no passages. Rows with null ``doc_id`` are left
     out, and repeated rows of one ``doc_id`` don't count as another document. Only ``doc_id`` and ``text`` are read.
     """
+    tables = WorkTables(docs.sparkSession, "repeated_passages")
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     length = min_words - shingle_words + 1
-    windows = store_table(
-        texts.mapInArrow(_window_batches(shingle_words, length), "value long, doc_id long, at int, before int, after int")
+    windows = tables.store(
+        "windows",
+        texts.mapInArrow(_window_batches(shingle_words, length), "value long, doc_id long, at int, before int, after int"),
     )
     # Stored, so that the join below reads both sides by value alone and Spark can split frequent values.
-    firsts = store_table(
+    firsts = tables.store(
+        "firsts",
         windows.groupBy("value")
         .agg(F.min(F.struct("doc_id", "at", "before", "after")).alias("there"), F.max("doc_id").alias("last"))
         .where("there.doc_id < last")
-        .select("value", "there")
+        .select("value", "there"),
     )
     # How much longer one side of a passage of the least length may be.
     slack = math.ceil((1 - similarity) * length / similarity)
@@ -275,11 +278,14 @@ def repeated_passages(
         return F.least(F.col(own + side), F.col(other + side) + slack)
 
     # Windows of every document that has a repeated value, the first one included.
-    met = store_table(windows.join(firsts, "value"))
-    sequences = store_table(
+    met = tables.store("met", windows.join(firsts, "value"))
+    tables.drop("windows")
+    tables.drop("firsts")
+    sequences = tables.store(
+        "sequences",
         texts.dropDuplicates(["doc_id"])
         .join(met.select("doc_id").distinct(), "doc_id")
-        .mapInArrow(_shingle_batches(shingle_words), "doc_id long, shingles binary")
+        .mapInArrow(_shingle_batches(shingle_words), "doc_id long, shingles binary"),
     )
     aligned = (
         met.where("doc_id > there.doc_id")
@@ -299,8 +305,8 @@ def repeated_passages(
         .groupBy("doc_id")
         .agg(F.collect_set(F.struct("at", "before", "after")).alias("windows"))
     )
-    whole = store_table(
-        sequences.join(around, "doc_id").mapInArrow(_part_batches(length), "part long, doc_id long, at int")
+    whole = tables.store(
+        "whole", sequences.join(around, "doc_id").mapInArrow(_part_batches(length), "part long, doc_id long, at int")
     )
     first_whole = (
         whole.groupBy("part")
@@ -321,12 +327,15 @@ def repeated_passages(
             (F.col("there.at") + length).alias("other_end"),
         )
     )
-    candidates = store_table(
+    candidates = tables.store(
+        "candidates",
         aligned.union(exact).groupBy("doc_id", "source").agg(
             F.collect_set("shift").alias("shifts"),
             *(f(c).alias(c) for f, c in ((F.min, "begin"), (F.max, "end"), (F.min, "other_begin"), (F.max, "other_end"))),
-        )
+        ),
     )
+    tables.drop("met")
+    tables.drop("whole")
 
     def part(begin: str, end: str):
         return F.expr(f"substring(shingles, 4 * {begin} + 1, 4 * ({end} - {begin}))")
