@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from forkcast.llm.words import Words, ragged, slices_by_bytes, text_bytes
+from forkcast.llm.words import Words, freeing, ragged, slices_by_bytes, text_bytes
 
 NO_RANK = np.iinfo(np.int64).max
 # Memory for the distinct words that a task keeps encoded.
@@ -209,7 +209,7 @@ def encode_column(docs: DataFrame, make_encoder: Callable[[], WordEncoder]) -> D
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(make_encoder())
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text", ENCODED_BYTES):
                 ids, first = encoder(part.column("text"))
                 data = memoryview(ids.astype("<u4")).cast("B")
@@ -235,7 +235,7 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe(vocabulary.value)
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "ids"):
                 texts = [bpe.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in part.column("ids")]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
@@ -250,7 +250,7 @@ def round_trip(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = Bpe(vocabulary.value)
         encoder = TextEncoder(bpe.encode_words)
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text", ENCODED_BYTES):
                 ids, first = encoder(part.column("text"))
                 rows = [ids[a:b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]

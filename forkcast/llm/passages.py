@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forkcast.llm.words import Words, mix, ragged, shingles, slices_by_bytes
+from forkcast.llm.words import Words, freeing, mix, ragged, shingles, slices_by_bytes
 from forkcast.session import WorkTables
 
 # Hash functions. A passage with changed words is missed only if under each of them its lowest shingle was changed or also
@@ -72,7 +72,7 @@ def compact_windows(values: np.ndarray, first: np.ndarray, length: int) -> tuple
 
 def _window_batches(shingle_words: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text"):
                 words = Words(part.column("text"))
                 hashes, first = shingles(words.hashes, words.first, shingle_words)
@@ -100,7 +100,7 @@ def _shingle_batches(shingle_words: int):
     """32 bits of every shingle hash of a text, as one binary value, so that Spark can cut out parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text"):
                 words = Words(part.column("text"))
                 hashes, first = shingles(words.hashes, words.first, shingle_words)
@@ -125,7 +125,7 @@ def _part_batches(length: int):
     """Hashes of the parts of the least length whose lowest shingle is that of a given window."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freeing(batches):
             for k in range(batch.num_rows):
                 hashes = part_hashes(np.frombuffer(batch.column("shingles")[k].as_py(), "<u4"), length)
                 found = batch.column("windows")[k].values

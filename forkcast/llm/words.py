@@ -6,6 +6,7 @@ return), which is also how ``bytes.split()`` cuts.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +50,19 @@ def slices_by_bytes(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES
             yield batch.slice(a, b - a)
 
 
+def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After each one, memory that it needed goes back to the system.
+
+    Spark keeps Python processes for later tasks, and the C library keeps what they have freed. Over several stages
+    that adds up to some hundred megabytes for each core.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each begins (one more offset than texts). Null is empty."""
     texts = pa.compute.fill_null(texts, "").cast(pa.large_binary())
