@@ -23,13 +23,12 @@ def evaluate_scenarios(scenarios: DataFrame, catalog: DataFrame, cfg: MatchingCo
     normalized = RET.normalize(accepted(checked), catalog, cfg)
     shortlist = RET.shortlist(normalized, catalog, cfg)
     counts = rank_distinct_venues(shortlist).groupBy("request_id").agg(F.count(F.lit(1)).alias("_items"))
-    has = shortlist.select("request_id").distinct().withColumn("_has", F.lit(True))
-    out = checked.select("request_id", "accepted").join(counts, "request_id", "left").join(has, "request_id", "left")
+    out = checked.select("request_id", "accepted").join(counts, "request_id", "left")
     ok = F.col("accepted")
     return out.select(
         F.col("request_id").alias("scenario"),
         F.when(ok, F.coalesce(F.col("_items"), F.lit(0))).otherwise(F.lit(0)).cast("int").alias("recommendation_count"),
-        F.when(ok, F.when(F.col("_has"), F.lit("strict")).otherwise(F.lit("no_candidates"))).alias("fallback_tier"),
+        F.when(ok, F.when(F.col("_items") > 0, F.lit("strict")).otherwise(F.lit("no_candidates"))).alias("fallback_tier"),
         F.when(ok, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
     )
 

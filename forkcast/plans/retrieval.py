@@ -16,9 +16,15 @@ from forkcast.operators.locality import inventory, resolve_locations
 from forkcast.operators.requests import canonical_cuisine, normalization_confidence, with_budget
 from forkcast.session import cut_lineage
 
-def normalize(accepted_requests: DataFrame, catalog: DataFrame, cfg: MatchingConfig = MatchingConfig()) -> DataFrame:
-    """Accepted requests with resolved locality, canonical cuisine, band, bounds and confidences."""
-    loc = resolve_locations(accepted_requests, inventory(catalog), cfg)
+
+def normalize(
+    accepted_requests: DataFrame, catalog: DataFrame, cfg: MatchingConfig = MatchingConfig(), localities: DataFrame | None = None
+) -> DataFrame:
+    """Accepted requests with resolved locality, canonical cuisine, band, bounds and confidences.
+
+    ``localities`` is the catalog's inventory, if the caller has it at hand.
+    """
+    loc = resolve_locations(accepted_requests, localities or inventory(catalog), cfg)
     canon, synonym_used = canonical_cuisine(cfg)
     base = with_budget(accepted_requests, cfg).select(
         "request_id",

@@ -47,7 +47,6 @@ FEEDBACK_SCHEMA = T.StructType(
 # so the two stay apart; timestamps keep microseconds and an explicit UTC offset.
 CSV_NULL = "\\N"
 CSV_OPTIONS = {
-    "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "true",
@@ -58,6 +57,8 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "encoding": "UTF-8",
 }
+# Spark skips files whose names begin with an underscore; in a listing this one comes before the part files.
+CSV_HEADER_FILE = "_header.csv"
 CSV_READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="")
 
 
@@ -135,14 +136,27 @@ def read_jsonl_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG_SCHEMA).json(path)
 
 
-def append_feedback(feedback: DataFrame, log_dir: str, mode: str = "append") -> None:
-    """Write feedback rows to the CSV log, beside those that it has unless ``mode`` says otherwise.
+def append_feedback(feedback: DataFrame, log_dir: str, batch: str | None = None) -> None:
+    """Write feedback rows to the CSV log, beside those that it has.
 
-    Each part file carries the header once. A reason that reads like the null marker gets one more backslash, which
-    ``read_feedback_log`` takes off.
+    The header is a file of its own, written with the first rows, so the files of the log together make one CSV document
+    with one header. Rows of a named ``batch`` go to a subfolder and replace what an earlier try of the batch left there. A
+    reason that reads like the null marker gets one more backslash, which ``read_feedback_log`` takes off.
     """
+    _write_once(feedback.sparkSession, f"{log_dir}/{CSV_HEADER_FILE}", ",".join(f'"{f.name}"' for f in FEEDBACK_SCHEMA) + "\n")
     reason = F.regexp_replace("reason", r"\A(\\+N)\z", r"\\$1")
-    feedback.select("timestamp_utc", "helpful", reason.alias("reason")).write.mode(mode).options(**CSV_OPTIONS).csv(log_dir)
+    rows = feedback.select("timestamp_utc", "helpful", reason.alias("reason"))
+    path, mode = (f"{log_dir}/{batch}", "overwrite") if batch else (log_dir, "append")
+    rows.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+
+
+def _write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file unless it exists."""
+    if not path_exists(spark, path):
+        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        stream = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+        stream.write(bytearray(text.encode()))
+        stream.close()
 
 
 def read_feedback_log(spark: SparkSession, log_dir: str) -> DataFrame:

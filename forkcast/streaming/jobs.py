@@ -27,9 +27,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forkcast.config import MatchingConfig, RerankConfig
 from forkcast.operators import metrics as MET
+from forkcast.operators.locality import inventory
 from forkcast.operators.requests import accepted, rejected, validate
 from forkcast.plans import recommend as REC
 from forkcast.plans import retrieval as RET
+from forkcast.session import cut_lineage
 from forkcast.sources import io
 
 VALIDATION_COLUMNS = ("request_id", "accepted", "errors", "budget_label", "budget_amount", "top_k")
@@ -98,6 +100,8 @@ def recommend_stream(
     tables joined to every micro-batch.
     """
     stream = read_stream(spark, source_dir, schema).dropDuplicates(["request_id"])
+    # The same for every micro-batch, so computed before the first.
+    localities = cut_lineage(inventory(catalog))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -111,7 +115,7 @@ def recommend_stream(
 
         checked = stage(validate(batch, matching), "validated")
         rejected(checked).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/rejected", batch_id))
-        normalized = stage(RET.normalize(accepted(checked), catalog, matching), "normalized")
+        normalized = stage(RET.normalize(accepted(checked), catalog, matching, localities), "normalized")
         shortlist = stage(RET.shortlist(normalized, catalog, matching), "shortlist")
         items = REC.rerank(normalized, shortlist, replies, rerank).items
         items.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/items", batch_id))
@@ -181,7 +185,7 @@ def feedback_append_stream(
     stream = read_stream(spark, source_dir, schema).select("timestamp_utc", "helpful", "reason")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        io.append_feedback(batch, _batch_path(log_dir, batch_id), mode="overwrite")
+        io.append_feedback(batch, log_dir, _batch_path("", batch_id).strip("/"))
 
     return _start(stream, handle, checkpoint_dir, available_now, "feedback_append_stream")
 

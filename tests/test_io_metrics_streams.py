@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import brute
 import pytest
@@ -42,6 +43,9 @@ def test_feedback_csv_round_trip(spark):
     io.append_feedback(df, log)
     back = io.read_feedback_log(spark, log).collect()
     assert Counter(tuple(r) for r in back) == Counter({tuple(r): 2 for r in df.collect()})
+    files = sorted(f for f in os.listdir(log) if f.endswith(".csv"))
+    text = "".join(Path(log, f).read_text() for f in files)
+    assert text.startswith('"timestamp_utc","helpful","reason"\n') and text.count("timestamp_utc") == 1
 
 
 def test_feedback_job_keeps_every_row(spark, sf0001):
