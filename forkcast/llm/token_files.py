@@ -2,7 +2,8 @@
 
 A folder of token files holds
 
-* ``ids/*.ids``: 32-bit little-endian ids, one document after the other in ascending ``doc_id`` order, without headers;
+* ``ids/*.ids``: little-endian ids, one document after the other in ascending ``doc_id`` order, without headers. They take 16 bits
+  each if the vocabulary has no more than 65,536 ids, else 32;
 * ``index/*.arrow``: where documents lie. Keys are spread over the index files by hash. Each has a minimal perfect
   hash function: it gives every key a slot of its own, with no slot left over, in about three bits a key. The slot
   has the document's position and a fingerprint of its key, by which keys that were never stored are told apart (one in four
@@ -130,12 +131,18 @@ def _ids_uri(folder: str, file: int) -> str:
     return f"{folder}/ids/{file >> 12:06d}-{file & 4095:04d}.ids"
 
 
-def _write_ids(folder: str, vocabulary: Broadcast[str]):
+def id_type(vocabulary: str) -> np.dtype:
+    """The smaller of two number types that holds all ids of a vocabulary."""
+    size = max(END_ID + 1, Tokenizer.from_str(vocabulary).get_vocab_size())
+    return np.dtype("<u2" if size <= 1 << 16 else "<u4")
+
+
+def _write_ids(folder: str, vocabulary: Broadcast[str], kind: np.dtype):
     """Encode sorted documents and write their ids to files as they come.
 
     A file is numbered by its task and by its place among the task's files.
     """
-    end = np.array([END_ID], "<u4").tobytes()
+    end, width = np.array([END_ID], kind).tobytes(), kind.itemsize
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(library_encoder(vocabulary.value))
@@ -147,10 +154,10 @@ def _write_ids(folder: str, vocabulary: Broadcast[str]):
                 for part in slices_by_bytes(batch, "text", ENCODED_BYTES):
                     rows = []
                     ids, first = encoder(part.column("text"))
-                    data = memoryview(ids.astype("<u4")).cast("B")
+                    data = memoryview(ids.astype(kind)).cast("B")
                     for doc_id, a, b in zip(part.column("doc_id").to_pylist(), first[:-1].tolist(), first[1:].tolist()):
                         size = b - a + 1
-                        if start and 4 * (start + size) > FILE_BYTES:
+                        if start and width * (start + size) > FILE_BYTES:
                             stack.close()
                             file, start = file + 1, 0
                         if not start:
@@ -158,7 +165,7 @@ def _write_ids(folder: str, vocabulary: Broadcast[str]):
                         copy = copy + 1 if doc_id == last else 0
                         last = doc_id
                         rows.append((doc_id, copy, file, start, size))
-                        stream.write(data[4 * a : 4 * b])
+                        stream.write(data[width * a : width * b])
                         stream.write(end)
                         start += size
                     types = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
@@ -180,7 +187,8 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str) -> Non
     keyed = docs.select(F.coalesce("doc_id", F.lit(NULL_ID)).alias("doc_id"), "text")
     # Texts are sorted before they are encoded: to find the ranges, Spark reads its input twice.
     ordered = keyed.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(_write_ids(folder, vocabulary), SLOTS).write.parquet(f"{folder}/keys")
+    kind = id_type(vocabulary.value)
+    ordered.mapInArrow(_write_ids(folder, vocabulary, kind), SLOTS).write.parquet(f"{folder}/keys")
     slots_table = spark.read.parquet(f"{folder}/keys")
     # One row for each file of ids.
     sizes = sorted(slots_table.groupBy("file").agg(F.sum("n_tokens"), F.count("*")).collect())
@@ -188,7 +196,7 @@ def write_token_files(docs: DataFrame, vocabulary_path: str, folder: str) -> Non
     parts = sum(r[2] for r in sizes) // INDEX_KEYS + 1
     files.save_arrays(
         f"{folder}/files.arrow",
-        {"file": np.array(list(starts), np.int64), "start": np.array(list(starts.values()), np.int64), "parts": np.array([parts])},
+        {"file": np.array(list(starts), np.int64), "start": np.array(list(starts.values()), np.int64), "parts": np.array([parts]), "width": np.array([kind.itemsize])},
     )
 
     def index(key: tuple, table: pa.Table) -> pa.Table:
@@ -246,12 +254,13 @@ def locate(keys: DataFrame, folder: str) -> DataFrame:
 
 
 def read_documents(keys: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``copy``, ``start`` and ``ids`` (binary) of the keys that are stored.
+    """``doc_id``, ``copy``, ``start`` and ``ids`` (binary, 32 bits each) of the keys that are stored.
 
     ``start`` counts the ids of all documents before it. Reads follow the order of the files.
     """
     arrays = files.load_arrays(f"{folder}/files.arrow")
     starts = dict(zip(arrays["file"].tolist(), arrays["start"].tolist()))
+    width = int(arrays["width"][0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, source = None, None
@@ -261,8 +270,9 @@ def read_documents(keys: DataFrame, folder: str) -> DataFrame:
                 for doc_id, copy, file, start, n_tokens in zip(*(c.to_pylist() for c in batch.slice(at, 1000).columns)):
                     if file != number:
                         number, source = file, files.open_file(_ids_uri(folder, file))
-                    source.seek(4 * start)
-                    rows.append((doc_id, copy, starts[file] + start, source.read(4 * n_tokens)))
+                    source.seek(width * start)
+                    ids = np.frombuffer(source.read(width * n_tokens), f"<u{width}")
+                    rows.append((doc_id, copy, starts[file] + start, ids.astype("<u4").tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "copy", "start", "ids"],

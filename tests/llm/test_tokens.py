@@ -71,6 +71,13 @@ def test_token_files_give_every_document_back(spark, word_bpe, monkeypatch):
     assert [r.doc_id for r in token_files.read_documents(unknown, folder).collect()] == [10]
 
 
+def test_ids_take_no_more_bytes_than_the_vocabulary_needs(word_bpe, monkeypatch):
+    vocabulary = bpe.read_vocabulary(word_bpe)
+    assert token_files.id_type(vocabulary).itemsize == 2
+    monkeypatch.setattr(token_files, "END_ID", 1 << 16)
+    assert token_files.id_type(vocabulary).itemsize == 4
+
+
 def test_token_files_of_an_empty_table(spark, word_bpe):
     folder = run_dir(spark, "token_files_test")
     token_files.write_token_files(table(spark, corpus()).where("false"), word_bpe, folder)
