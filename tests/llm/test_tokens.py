@@ -103,42 +103,65 @@ def test_elias_fano_reads_and_finds(n, top):
     assert coded.find(asked).tolist() == [first.get(int(v), -1) for v in asked]
 
 
-def test_language_model_equals_its_formula(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_equals_its_formula(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "TRIE_TOKENS", 2000)
     monkeypatch.setattr(language_model, "FREQUENT_SHARE", 0.01)
     rows = corpus()
     known = [row for row in rows if row[0] is not None and row[0] % 3]
-    one, two = Counter(), Counter()
-    for _, text in known:
-        words = [None, *(text or "").encode().lower().split(), None]
-        one.update(words[1:])
-        two.update(zip(words, words[1:]))
-    total, distinct = sum(one.values()), len(one)
-
-    def p1(w) -> float:
-        return (one[w] + 0.5) / (total + 0.5 * (distinct + 1))
+    seen: Counter = Counter()
+    contexts = set()
 
-    def p(w, v) -> float:
-        weight = language_model.FREQUENT_WEIGHT * one[v] if one[v] >= max(1, 0.01 * total) else language_model.RARE_WEIGHT
-        return (two[v, w] + weight * p1(w)) / (one[v] + weight)
+    def ngrams(text):
+        """Every token with what stands before it, back to one end token."""
+        words = [None, *(text or "").encode().lower().split(), None]
+        return [tuple(words[max(0, at - order + 1) : at + 1]) for at in range(1, len(words))]
 
-    contexts = [None, b"ha", b"one", b"never"]
-    for v in contexts:
-        assert math.isclose(sum(p(w, v) for w in one) + p("new", v), 1)
-    model = language_model.fit_language_model(table(spark, known))
+    for _, text in known:
+        for ngram in ngrams(text):
+            seen.update(ngram[k:] for k in range(len(ngram)))
+            contexts.add(ngram[:-1])
+    vocabulary = [ngram for ngram in seen if len(ngram) == 1]
+    total, distinct = sum(seen[w] for w in vocabulary), len(vocabulary)
+    followed: Counter = Counter()
+    for ngram, n in seen.items():
+        followed[ngram[:-1]] += n
+
+    def whole(context) -> float:
+        if len(context) > 1:
+            return followed[context] + language_model.SHORTER_WEIGHT * whole(context[1:])
+        return followed[context] + language_model.WORD_WEIGHT + max(0, followed[context] - max(1, 0.01 * total))
+
+    def p(ngram) -> float:
+        if len(ngram) == 1:
+            return (seen[ngram] + 0.5) / (total + 0.5 * (distinct + 1))
+        return (seen[ngram] + (whole(ngram[:-1]) - followed[ngram[:-1]]) * p(ngram[1:])) / whole(ngram[:-1])
+
+    for context in [(None,), (b"never",), *sorted(contexts, key=repr)[:: len(contexts) // 20]]:
+        assert math.isclose(sum(p((*context, *w)) for w in vocabulary) + p((*context, "new")), 1)
+    model = language_model.fit_language_model(table(spark, known), order)
     assert (model.totals.tokens, model.totals.distinct) == (total, distinct) and model.totals.tries > 3
-    got = sorted(language_model.score_texts(table(spark, rows), model).collect(), key=lambda r: (r.doc_id is None, r.doc_id or 0, r.n_tokens))
-    assert len(got) == len(rows)
+    got = language_model.score_texts(table(spark, rows), model).collect()
+    assert Counter(r.doc_id for r in got) == Counter(i for i, _ in rows)
     texts = {i: t for i, t in rows if i is not None}
     for r in got:
         if r.doc_id is None:
             continue
-        words = [None, *(texts[r.doc_id] or "").encode().lower().split(), None]
-        assert (r.n_tokens, r.n_known) == (len(words) - 1, sum(w in one for w in words[1:]))
-        assert math.isclose(r.base_score, sum(math.log10(p1(w)) for w in words[1:]), rel_tol=1e-9)
-        # Gains are stored in steps of 16 / 255.
-        exact = sum(math.log10(p(w, v)) for v, w in zip(words, words[1:]))
-        assert abs(r.score - exact) <= 0.032 * r.n_tokens
+        own = ngrams(texts[r.doc_id])
+        assert (r.n_tokens, r.n_known) == (len(own), sum(ngram[-1:] in seen for ngram in own))
+        assert math.isclose(r.base_score, sum(math.log10(p(ngram[-1:])) for ngram in own), rel_tol=1e-9)
+        # Each level rounds an n-gram by up to 8 / 255 and a context by up to 1 / 255.
+        assert abs(r.score - sum(math.log10(p(ngram)) for ngram in own)) <= 0.036 * (order - 1) * r.n_tokens
+
+
+def test_language_model_keeps_nodes_of_one_parent_apart():
+    totals = language_model.Totals(10, 3, 1, 1.0, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    words = np.array([5, 5, 5, 9, 9], np.uint64) | language_model.RARE
+    before = np.array([0, 3, 7, 4, 7], np.uint32) | np.array([0, *[language_model.RARE_SHORT] * 4], np.uint32)
+    trie = language_model.Trie(language_model.build_trie(totals, [words, before], np.ones(5, np.int64)), 2)
+    codes = (np.array([3, 4, 7, 11], np.uint32) | language_model.RARE_SHORT).astype(np.uint64)
+    assert trie.below(1, np.zeros(4, np.int64), codes).tolist() == [0, -1, 1, -1]
+    assert trie.below(1, np.ones(4, np.int64), codes).tolist() == [-1, 2, 3, -1]
 
 
 def test_language_model_of_nothing(spark):
