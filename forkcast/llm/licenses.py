@@ -3,6 +3,9 @@
 Sentences, lines and paragraphs are normalised (lower case, words only) and compared with templates, and so are runs of
 words as long as a template inside them. A text that has too few bigrams of every template cannot reach the threshold, so
 most texts are compared with no template at all.
+
+Licences of one family differ in a word or a number. So what matches must also have the template's own name words and version,
+and no others, and must not be denied ("not licensed under ...").
 """
 
 from __future__ import annotations
@@ -18,24 +21,41 @@ from pyspark.sql import functions as F
 
 # SPDX identifiers of common licences, with the names that notices give them.
 NAMES = {
-    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License", "Apache License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0 Universal License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "GPL-1.0": ["GNU General Public License, version 1"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
 }
 NOTICES = [
     "Licensed under {}", "Licensed under the {}", "Released under the {}", "This work is licensed under the {}",
-    "Distributed under the terms of the {}",
+    "Distributed under the terms of the {}", "This project uses the {}",
 ]
+# Words and version numbers that tell licences apart, and words that deny one.
+NAME_WORDS = {
+    "affero", "apache", "bsd", "cc0", "isc", "lesser", "mit", "mozilla", "zero",
+    "nc", "noncommercial", "commercial", "nd", "noderivatives", "derivatives", "sa", "sharealike", "alike",
+}
+VERSIONS = {"1", "2", "3", "4"}
+DENIALS = {"not", "never"}
+GRANTS = {"licensed", "released", "distributed"}
+# Templates with more words number their clauses, so their numbers are no versions.
+MOST_WORDS_WITH_VERSION = 60
 BSD_CONDITIONS = (
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
     " conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and"
@@ -64,6 +84,9 @@ PARAGRAPHS = {
     " and/or a database (each, a \"Work\").",
     "CC-BY-4.0": CREATIVE_COMMONS.format("Attribution"),
     "CC-BY-NC-4.0": CREATIVE_COMMONS.format("Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": CREATIVE_COMMONS.format("Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": CREATIVE_COMMONS.format("Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": CREATIVE_COMMONS.format("Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": CREATIVE_COMMONS.format("Attribution-ShareAlike"),
     "GPL-1.0": "The General Public License applies to the Free Software Foundation's software and to any other program whose authors"
     " commit to using it. You can use it for your programs, too.",
@@ -94,6 +117,7 @@ GNU_HEADER = (
 )
 # What licences ask to put at the head of each file.
 HEADERS = {
+    "AGPL-3.0": GNU_HEADER.format("Affero General Public License", 3),
     "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with"
     " the License. You may obtain a copy of the License at",
     "GPL-1.0": GNU_HEADER.format("General Public License", 1),
@@ -137,6 +161,10 @@ class Matcher:
         self.templates = [t[:3] for t in known]
         # Length of each template in bigrams, repeats included.
         self.lengths = [t[3] for t in known]
+        self.telling = []
+        for (_, _, own), length in zip(self.templates, self.lengths):
+            words = NAME_WORDS if length >= MOST_WORDS_WITH_VERSION else NAME_WORDS | VERSIONS | DENIALS
+            self.telling.append((words, words & {word for pair in own for word in pair}))
         self.having: dict[tuple[str, str], list[int]] = {}
         for k, (_, _, own) in enumerate(self.templates):
             for pair in own:
@@ -147,6 +175,17 @@ class Matcher:
         self.reach = (2 - threshold) / threshold
         self.largest = max(self.sizes, default=0) * self.reach
 
+    def means(self, k: int, pairs: list[tuple[str, str]]) -> bool:
+        """Whether a matched run, from its first to its last bigram of the template, names the template's licence.
+
+        Words before the run may stand in front of ``pairs``, so that a denial is seen.
+        """
+        own, (words, expected) = self.templates[k][2], self.telling[k]
+        hits = [at for at, pair in enumerate(pairs) if pair in own]
+        said = {word for pair in pairs[hits[0] : hits[-1] + 1] for word in pair}
+        before = [word for word, _ in pairs[: hits[0]] if word not in GRANTS]
+        return said & words == expected and before[-1:] not in [[word] for word in DENIALS & words]
+
     def inside(self, pairs: list[tuple[str, str]], likely: set[int]) -> dict[str, float]:
         """Licences of the runs of words as long as a template that reach the threshold, with their coefficients.
 
@@ -166,7 +205,7 @@ class Matcher:
                     run = set(pairs[begin : begin + length])
                     shared = len(run & own)
                     dice = 2 * shared / (len(run) + size)
-                    if dice >= self.threshold:
+                    if dice >= self.threshold and self.means(k, pairs[max(0, begin - 2) : begin + length]):
                         runs.append((-shared, -dice, licence, begin, begin + length))
         found: dict[str, float] = {}
         taken: list[tuple[int, int]] = []
@@ -192,10 +231,19 @@ class Matcher:
                 continue
             low = bisect_left(self.sizes, len(own) / self.reach - 1e-9)
             high = bisect_right(self.sizes, len(own) * self.reach + 1e-9)
-            near = [(-2 * len(own & b) / (len(own) + size), licence) for size, licence, b in self.templates[low:high]]
-            if near and -min(near)[0] >= self.threshold:
-                dice, licence = min(near)
-                found[licence] = max(-dice, found.get(licence, 0.0))
+            near = []
+            for k in range(low, high):
+                size, licence, b = self.templates[k]
+                dice = 2 * len(own & b) / (len(own) + size)
+                if dice >= self.threshold:
+                    near.append((-dice, licence, k))
+            if near:
+                words = WORD.findall(passage.lower())
+                in_order = list(zip(words, words[1:]))
+                for dice, licence, k in sorted(near):
+                    if self.means(k, in_order):
+                        found[licence] = max(-dice, found.get(licence, 0.0))
+                        break
         return found
 
 
@@ -203,8 +251,9 @@ def find_licences(docs: DataFrame, texts: list[tuple[str, str]] | None = None, t
     """``doc_id``, ``licence`` and ``dice`` for every licence that a document names or quotes.
 
     ``texts`` are pairs of licence and template text, by default ``templates()``. A passage counts for its nearest template
-    only (ties: the first licence by name); notices and quotations inside longer passages count too. Documents without licences, null and empty texts have no row. Repeated
-    rows and null ``doc_id`` values are kept; other columns are not read. An empty table gives an empty result.
+    only (ties: the first licence by name); notices and quotations inside longer passages count too. Documents without licences,
+    null and empty texts have no row. Very long texts are searched whole. Repeated rows and null ``doc_id`` values are kept; other
+    columns are not read. An empty table gives an empty result.
     """
     chosen = templates() if texts is None else texts
 

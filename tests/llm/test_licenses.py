@@ -42,3 +42,31 @@ def test_notices_and_quotations_inside_longer_passages(spark):
     got = Counter((r.doc_id, r.licence) for r in licenses.find_licences(table(spark, rows)).collect())
     assert got == Counter([(k, name) for k, (name, _) in enumerate(quoted)] + [(100, "MIT")])
     assert {name for name, _ in quoted} >= set(licenses.NAMES)
+
+
+def test_neighbouring_licences_are_told_apart(spark):
+    # Made-up notices.
+    cases = {
+        licenses.HEADERS["AGPL-3.0"]: ["AGPL-3.0"],
+        "Licensed under the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "This work is licensed under the Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND-4.0"],
+        "This work is licensed under the Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.":
+            ["CC-BY-NC-SA-4.0"],
+        "Some tool. Licensed under the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "Licensed under the GNU General Public License, version 7": [],
+        "This is not licensed under the MIT License.": [],
+        "We say that it is not licensed under the MIT License but under terms that we will tell you later": [],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "This project uses the MIT license.": ["MIT"],
+        "Released under the MIT License. Its manual is licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0", "MIT"],
+    }
+    rows = list(enumerate(cases))
+    got = sorted((r.doc_id, r.licence) for r in licenses.find_licences(table(spark, rows)).collect())
+    assert got == [(k, name) for k, names in enumerate(cases.values()) for name in names]
+
+
+def test_coefficients_are_those_of_word_bigrams(spark):
+    text = "Released under the terms of the MIT License"
+    row, = licenses.find_licences(table(spark, [(1, text)]), [("MIT", "Distributed under the terms of the MIT License")]).collect()
+    # The template has seven bigrams. The run that begins at "under" has six of them and no other.
+    assert (row.licence, round(row.dice, 9)) == ("MIT", round(12 / 13, 9))
