@@ -33,14 +33,14 @@ from pyspark.sql import functions as F
 
 from forkcast.llm import files
 from forkcast.llm.eliasfano import EliasFano
-from forkcast.llm.words import Words, mix, slices_by_bytes
+from forkcast.llm.words import Words, free_memory, freeing, mix, slices_by_bytes
 from forkcast.session import cut_lineage, run_dir
 
 FREQUENT_SHARE = 1e-5
 WORD_WEIGHT = 50.0
 SHORTER_WEIGHT = 0.01
-# Tokens of the training texts per trie.
-TRIE_TOKENS = 1 << 22
+# Tokens of the training texts per trie. Building one takes about 100 bytes for each.
+TRIE_TOKENS = 1 << 21
 # Largest logarithms that one byte can tell: of a known n-gram, and of a known context.
 MAX_GAIN = 16.0
 MAX_CHARGE = float(np.log10(1 + 1 / SHORTER_WEIGHT))
@@ -93,7 +93,7 @@ class Totals:
 
 def count_words(docs: DataFrame) -> Totals:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text"):
                 found, counts = np.unique(Words(part.column("text")).hashes, return_counts=True)
                 found, counts = np.append(found, END), np.append(counts, part.num_rows)
@@ -167,6 +167,13 @@ def _unpacked(codes: list[bytes]) -> list[np.ndarray]:
     return levels
 
 
+def _joined(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The n-grams of all rows, and how often each was seen."""
+    parts = [_unpacked(codes.as_py()) for codes in table.column("codes")]
+    times = [np.frombuffer(t.as_py(), "<u4") for t in table.column("times")]
+    return [np.concatenate(level) for level in zip(*parts)], np.concatenate(times)
+
+
 def _bytes(logarithms: np.ndarray, most: float) -> np.ndarray:
     return np.minimum(np.rint(logarithms * (255 / most)), 255).astype(np.uint8)
 
@@ -284,7 +291,7 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = shared.value.totals
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text"):
                 _, levels = ngrams(totals, part.column("text"), order)
                 key = levels[0]
@@ -298,10 +305,9 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         trie = key[0].as_py()
-        parts = [_unpacked(codes.as_py()) for codes in table.column("codes")]
-        times = np.concatenate([np.frombuffer(t.as_py(), "<u4") for t in table.column("times")])
-        arrays = build_trie(shared.value.totals, [np.concatenate(level) for level in zip(*parts)], times)
+        arrays = build_trie(shared.value.totals, *_joined(table))
         files.save_arrays(shared.value.trie_uri(trie), arrays)
+        free_memory()
         return pa.table({"trie": pa.array([trie], pa.int32()), "ngrams": [len(arrays[f"gains{order - 1}"])]})
 
     packed = docs.select("text").mapInArrow(pack, PACKED).select("trie", "codes", "times")
@@ -320,7 +326,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = shared.value.totals
-        for batch in batches:
+        for batch in freeing(batches):
             for part in slices_by_bytes(batch, "text"):
                 text, levels = ngrams(totals, part.column("text"), shared.value.order)
                 number = part.column("row")[0].as_py()

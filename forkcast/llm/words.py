@@ -50,6 +50,12 @@ def slices_by_bytes(batch: pa.RecordBatch, column: str, limit: int = BATCH_BYTES
             yield batch.slice(a, b - a)
 
 
+def free_memory() -> None:
+    """Give memory that the C library keeps for later use back to the system."""
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same batches. After each one, memory that it needed goes back to the system.
 
@@ -59,8 +65,7 @@ def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield batch
         del batch
-        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
-            trim(0)
+        free_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
