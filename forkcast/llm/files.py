@@ -1,4 +1,7 @@
-"""Named arrays in files of the cluster's shared folder, read back by memory mapping where the folder allows it."""
+"""Named arrays in files of the cluster's shared folder, read back by memory mapping where the folder allows it.
+
+Also the removal of shuffle files that no later query reads.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,23 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def shuffles_used_once(spark: SparkSession) -> Iterator[None]:
+    """Queries made inside leave no shuffle files behind once they end. Each of their DataFrames should run only once."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, None)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP_CONF)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 @contextmanager

@@ -310,8 +310,9 @@ def fit_language_model(docs: DataFrame, order: int = 3) -> LanguageModel:
         free_memory()
         return pa.table({"trie": pa.array([trie], pa.int32()), "ngrams": [len(arrays[f"gains{order - 1}"])]})
 
-    packed = docs.select("text").mapInArrow(pack, PACKED).select("trie", "codes", "times")
-    packed.groupBy("trie").applyInArrow(build, "trie int, ngrams long").agg(F.sum("ngrams")).collect()
+    with files.shuffles_used_once(spark):
+        packed = docs.select("text").mapInArrow(pack, PACKED).select("trie", "codes", "times")
+        packed.groupBy("trie").applyInArrow(build, "trie int, ngrams long").agg(F.sum("ngrams")).collect()
     return model
 
 
