@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +100,9 @@ def count_words(docs: DataFrame) -> Totals:
                 found, counts = np.append(found, END), np.append(counts, part.num_rows)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["word", "n"])
 
-    counts = cut_lineage(docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    with files.shuffles_used_once(docs.sparkSession):
+        words = docs.select("text").mapInArrow(run, "word long, n long")
+        counts = cut_lineage(words.groupBy("word").agg(F.sum("n").alias("n")))
     distinct, total = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     least = max(1.0, FREQUENT_SHARE * total)
     rows = counts.where(F.col("n") >= least).collect()
@@ -148,7 +151,8 @@ def _by_trie(totals: Totals, levels: list[np.ndarray]) -> tuple[np.ndarray, list
 def _packed(trie: int, levels: list[np.ndarray], times: np.ndarray, texts=(), about=(None, None, None)) -> pa.RecordBatch:
     codes = []
     for level in levels:
-        codes += [np.minimum(level, LONG_CODE).astype("<u2").tobytes(), level[level >= LONG_CODE].tobytes()]
+        short, long = np.minimum(level, LONG_CODE).astype("<u2"), level[level >= LONG_CODE]
+        codes += [zstandard.compress(part.tobytes(), 1) for part in (short, long)]
     values = (trie, *about, codes, np.asarray(texts, "<u4").tobytes(), times.astype("<u4").tobytes())
     longs = pa.list_(pa.int64())
     types = (pa.int32(), pa.int64(), longs, longs, pa.list_(pa.binary()), pa.binary(), pa.binary())
@@ -160,9 +164,9 @@ def _unpacked(codes: list[bytes]) -> list[np.ndarray]:
     levels = []
     for k in range(0, len(codes), 2):
         kind = np.uint32 if k else np.uint64
-        short = np.frombuffer(codes[k], "<u2")
+        short = np.frombuffer(zstandard.decompress(codes[k]), "<u2")
         level = short.astype(kind)
-        level[short == LONG_CODE] = np.frombuffer(codes[k + 1], kind)
+        level[short == LONG_CODE] = np.frombuffer(zstandard.decompress(codes[k + 1]), kind)
         levels.append(level)
     return levels
 
