@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -110,3 +111,14 @@ def test_overlaps_are_tokens_that_share_bytes():
 def test_empty_table(spark):
     docs = table(spark, [(1, "a")]).where("doc_id < 0")
     assert alignment.align_tokens(docs, BYTE_BPE, PIECES).collect() == []
+
+
+def test_tokenizing_leaves_no_memory_to_the_cycle_collector():
+    aligner = alignment.Aligner(alignment._read(BYTE_BPE).decode(), alignment._read(PIECES))
+    gc.collect()
+    gc.disable()
+    try:
+        aligner.tokenize([" some", " words", " of", " text"])
+        assert gc.collect() == 0
+    finally:
+        gc.enable()
