@@ -186,3 +186,11 @@ def test_client_that_cannot_be_created_gives_error_rows(spark):
     prompts = spark.createDataFrame([(1, "p"), (2, "q")], "request_id long, prompt string")
     got = {(r.request_id, r.reply, r.error) for r in R.batch_complete(prompts, factory, "v").collect()}
     assert got == {(i, None, "OSError: no route to the model") for i in (1, 2)}
+
+
+def test_shortlist_facts_are_shuffled_once(spark):
+    replies = spark.createDataFrame([(1, "v", '{"recommendations": []}', None)], "request_id long, model_version string, reply string, error string")
+    items = rerank(_normalized(spark), _shortlist(spark), replies).items
+    plan = items._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    shuffles = [node for node in plan.split("\n\n") if ") Exchange" in node]
+    assert sum(" name#" in node for node in shuffles) == 1
