@@ -118,11 +118,9 @@ def recommend_stream(
         normalized = stage(RET.normalize(accepted(checked), catalog, matching, localities), "normalized")
         shortlist = stage(RET.shortlist(normalized, catalog, matching), "shortlist")
         items = REC.rerank(normalized, shortlist, replies, rerank).items
-        items.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/items", batch_id))
-        items = session.read.parquet(_batch_path(f"{out_dir}/items", batch_id))
-        REC.responses(normalized, shortlist, items, rerank, data_version).write.mode("overwrite").parquet(
-            _batch_path(f"{out_dir}/responses", batch_id)
-        )
+        answered = _batch_path(f"{out_dir}/responses", batch_id)
+        REC.responses(normalized, shortlist, items, rerank, data_version).write.mode("overwrite").parquet(answered)
+        REC.flat_items(session.read.parquet(answered)).write.mode("overwrite").parquet(_batch_path(f"{out_dir}/items", batch_id))
 
     return _start(stream, handle, checkpoint_dir, available_now, "recommend_stream")
 
