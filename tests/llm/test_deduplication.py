@@ -128,6 +128,23 @@ def test_passages_made_of_phrases_of_earlier_documents_are_found(spark):
     assert found == {(100 * k + 91, 100 * k + 90, 20, 84) for k in range(40)}
 
 
+@pytest.mark.parametrize("block", [passages.BLOCK_WINDOWS, 4])
+def test_changed_passages_made_of_phrases_of_earlier_documents_are_found(spark, monkeypatch, block):
+    import random
+
+    monkeypatch.setattr(passages, "BLOCK_WINDOWS", block)
+    r = random.Random(8)
+    rows = []
+    for k in range(30):
+        words = sentence(r, 90).split()
+        # Every shingle of the passage stands in an earlier document, within a phrase of 24 words.
+        rows += [(100 * k + at, " ".join([sentence(r, 40), *words[at : at + 24], sentence(r, 40)])) for at in range(0, 80, 8)]
+        changed = [*words[:30], "other", *words[31:60], "added", *words[60:]]
+        rows += [(100 * k + 90, " ".join([sentence(r, 20), *words])), (100 * k + 91, " ".join([*changed, sentence(r, 20)]))]
+    found = {(x.doc_id, x.source_doc_id, x.first_word, x.end_word) for x in passages.repeated_passages(table(spark, rows)).collect()}
+    assert found == {(100 * k + 91, 100 * k + 90, 0, 91) for k in range(30)}
+
+
 def test_cutting_leaves_each_passage_in_its_first_document(spark):
     rows = corpus()
     docs = table(spark, rows)
