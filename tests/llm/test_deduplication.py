@@ -160,6 +160,21 @@ def test_cutting_leaves_each_passage_in_its_first_document(spark):
     assert left[57].text is None and left[10].text == texts[10]
 
 
+def test_cutting_takes_changed_passages_that_a_later_document_has(spark):
+    import random
+
+    r = random.Random(9)
+    rows, own = [], {}
+    for k in range(30):
+        words, own[k] = sentence(r, 90).split(), sentence(r, 20)
+        rows += [(100 * k + at, " ".join([sentence(r, 40), *words[at : at + 24], sentence(r, 40)])) for at in range(0, 80, 8)]
+        changed = [*words[:30], "other", *words[31:60], "added", *words[60:]]
+        rows += [(100 * k + 90, " ".join(words)), (100 * k + 91, " ".join([own[k], *changed]))]
+    left = {x.doc_id: x.text for x in passages.cut_repeated_passages(table(spark, rows)).collect()}
+    assert {k: left[100 * k + 91] for k in own} == own
+    assert all(left[i] == text for i, text in rows if i % 100 != 91)
+
+
 def test_empty_tables(spark):
     nothing = table(spark, corpus()).where("false")
     for result in (simhash.simhash_groups(nothing), simhash.one_per_group(nothing), passages.repeated_passages(nothing), passages.cut_repeated_passages(nothing)):
