@@ -145,6 +145,26 @@ def test_changed_passages_made_of_phrases_of_earlier_documents_are_found(spark,
     assert found == {(100 * k + 91, 100 * k + 90, 0, 91) for k in range(30)}
 
 
+def test_a_short_copy_does_not_hide_a_longer_changed_one(spark):
+    import random
+
+    r = random.Random(5)
+    rows, texts = [], []
+    for k in range(100):
+        words = sentence(r, 100).split()
+        # Made up for the test: document 1 has the middle word for word, document 2 all of it with two other words.
+        changed = [*words[:18], "other", *words[19:81], "another", *words[82:]]
+        rows.append((10 * k + 1, " ".join([sentence(r, 30), *words[20:80], sentence(r, 30)])))
+        texts += [(10 * k + 2, " ".join(changed)), (10 * k + 3, " ".join(words))]
+
+    def covered(documents):
+        found = passages.repeated_passages(table(spark, documents)).where("doc_id % 10 = 3").collect()
+        return {(x.doc_id, word) for x in found for word in range(x.first_word, x.end_word)}
+
+    alone = covered(texts)
+    assert len(alone) > 9_000 and alone <= covered(rows + texts)
+
+
 def test_cutting_leaves_each_passage_in_its_first_document(spark):
     rows = corpus()
     docs = table(spark, rows)
