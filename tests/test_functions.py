@@ -16,6 +16,8 @@ from forkcast.functions.text import (
     decode_tag_array,
     decode_tag_text,
     split_tags,
+    strip_ws,
+    title_case,
 )
 from forkcast.operators.ranking import fit_score
 
@@ -38,6 +40,17 @@ def test_title_case_examples(spark):
     assert [r.c for r in df.select(clean_text(F.col("t")).alias("c")).collect()] == ["Joe'S 5Th Block", "Hsr Layout"]
 
 
+def test_white_space_and_title_case_of_every_character(spark):
+    # Made up for the test: each character of the basic plane at both ends of a text and between letters.
+    chars = [chr(k) for k in range(1, 0x10000) if not 0xD800 <= k < 0xE000]
+    df = spark.createDataFrame([(c, f"{c}a{c}b{c}") for c in chars], "c string, t string")
+    old = F.regexp_replace("t", F.lit(r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"), F.lit(""))
+    assert [r.c for r in df.where(strip_ws(F.col("t")) != old).collect()] == []
+    plain = [" mg  road", "MG ROAD", "", "  ", "a b C dE ", "\x01 a\x01b", *(f"a{chr(k)}bC{chr(k)} d{chr(k)}{chr(k)}e" for k in range(1, 128))]
+    df = spark.createDataFrame([(t,) for t in plain], "t string")
+    assert [r.c for r in df.select(title_case(F.col("t")).alias("c")).collect()] == [t.title() for t in plain]
+
+
 TAG_TEXTS = ["Italian, Chinese", " NORTH Indian ,, thai,", "", None, "quick bites, Quick Bites", ",", "a,b,a"]
 
 
